@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import dimensions, facts, watermarks
+from estatelake.operators import dimensions, facts, reports, watermarks
 from estatelake.plans import clean_feeds
 from estatelake.sources.tables import read_table
 
@@ -116,3 +116,104 @@ def slowest_feed_watermark(spark: SparkSession, base: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, base: str) -> DataFrame:
     """Per feed: is a clean load due?"""
     return watermarks.freshness(read_table(spark, base, "raw_ads"), read_table(spark, base, "clean_listings"))
+
+
+# ---- market reports -------------------------------------------------------
+
+def _clean_store(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "clean_listings")
+
+
+def market_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly listings and exact means by district, deal and kind, with city totals."""
+    return reports.market_summary(_clean_store(spark, base))
+
+
+def area_ward_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Listing counts by district and ward with subtotals and totals per feed."""
+    return reports.area_ward_rollup(_clean_store(spark, base))
+
+
+def subtype_price_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Mean price per m2 of each subtype side by side per district and feed."""
+    return reports.subtype_price_pivot(_clean_store(spark, base))
+
+
+def ward_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of price per m2 by ward and feed."""
+    return reports.ward_price_quantiles(_clean_store(spark, base))
+
+
+def area_median_price(spark: SparkSession, base: str) -> DataFrame:
+    """Exact median price per m2 by district and feed."""
+    return reports.area_median_price(_clean_store(spark, base))
+
+
+def distinct_accounts_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct posting accounts per district and month."""
+    return reports.distinct_accounts_by_area(_clean_store(spark, base))
+
+
+def top_accounts_per_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The ten accounts with most clean listings in each feed."""
+    return reports.top_accounts_per_feed(_clean_store(spark, base))
+
+
+def agency_share_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly share of listings posted by company accounts per feed."""
+    return reports.agency_share_by_month(_clean_store(spark, base))
+
+
+def relisting_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Price change from each listing version of an ad to the next."""
+    return reports.relisting_price_changes(_clean_store(spark, base))
+
+
+def monthly_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly mean price per m2 with month-over-month change."""
+    return reports.monthly_price_index(_clean_store(spark, base))
+
+
+def rolling_7day_ad_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Daily listings and trailing seven-day totals per district and feed."""
+    return reports.rolling_7day_ad_counts(_clean_store(spark, base))
+
+
+def price_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Listings far from their ward's median price per m2 (more than 3 MADs)."""
+    return reports.price_outliers(_clean_store(spark, base))
+
+
+def rent_yield_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Gross rental yield per district and kind from median rent and sale prices per m2."""
+    return reports.rent_yield_by_area(_clean_store(spark, base))
+
+
+def geo_grid_density(spark: SparkSession, base: str) -> DataFrame:
+    """Listing density and mean price per m2 on a 0.01 degree grid."""
+    return reports.geo_grid_density(_clean_store(spark, base))
+
+
+def weekday_listing_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Listings by local weekday and hour per feed."""
+    return reports.weekday_listing_profile(_clean_store(spark, base))
+
+
+def price_per_m2_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Price per m2 distribution in logarithmic buckets per feed."""
+    return reports.price_per_m2_histogram(_clean_store(spark, base))
+
+
+def newest_listings_per_ward(spark: SparkSession, base: str) -> DataFrame:
+    """The five newest clean listings in every ward."""
+    return reports.newest_listings_per_ward(_clean_store(spark, base))
+
+
+def account_activity_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per posting account: volume, reach, active period and median price per m2."""
+    return reports.account_activity_summary(_clean_store(spark, base))
+
+
+def audit_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Reproducible one-percent sample of clean listings for manual review."""
+    return reports.audit_sample(_clean_store(spark, base))
