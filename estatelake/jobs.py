@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import dimensions, facts, reports, watermarks
+from estatelake.operators import checks, dimensions, facts, quality, reports, watermarks
 from estatelake.plans import clean_feeds
 from estatelake.sources.tables import read_table
 
@@ -217,3 +217,87 @@ def account_activity_summary(spark: SparkSession, base: str) -> DataFrame:
 def audit_sample(spark: SparkSession, base: str) -> DataFrame:
     """Reproducible one-percent sample of clean listings for manual review."""
     return reports.audit_sample(_clean_store(spark, base))
+
+
+# ---- raw-store quality ----------------------------------------------------
+
+def _raw(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "raw_ads")
+
+
+def column_modes(spark: SparkSession, base: str) -> DataFrame:
+    """Most frequent value of each imputed code column per raw feed."""
+    return quality.column_modes(_raw(spark, base))
+
+
+def dedup_latest_ads(spark: SparkSession, base: str) -> DataFrame:
+    """The newest raw version of each ad per feed."""
+    return quality.dedup_latest_ads(_raw(spark, base))
+
+
+def exact_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Raw documents stored more than once with identical text in one feed."""
+    return quality.exact_duplicate_documents(_raw(spark, base))
+
+
+def relisted_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Ads posted again under a new listing id."""
+    return quality.relisted_ads(_raw(spark, base))
+
+
+def misfiled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Raw documents whose category or type disagrees with their feed."""
+    return quality.misfiled_documents(_raw(spark, base))
+
+
+def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Undeclared top-level fields in raw documents, per kind."""
+    return quality.schema_drift_report(_raw(spark, base))
+
+
+def field_fill_rates(spark: SparkSession, base: str) -> DataFrame:
+    """How often each declared field is filled, per feed."""
+    return quality.field_fill_rates(_raw(spark, base))
+
+
+def unparseable_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Number fields holding non-numeric text."""
+    return quality.unparseable_numbers(_raw(spark, base))
+
+
+def late_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Raw documents stored more than 48 hours after their listing time."""
+    return quality.late_documents(_raw(spark, base))
+
+
+def daily_crawl_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Documents stored per feed and day, new listing versions and late documents."""
+    return quality.daily_crawl_volume(_raw(spark, base))
+
+
+def place_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Codes whose names appear in several spellings in raw ads."""
+    return quality.place_name_variants(_raw(spark, base))
+
+
+def ward_heavy_hitters(spark: SparkSession, base: str) -> DataFrame:
+    """Wards holding a large share of each raw feed."""
+    return quality.ward_heavy_hitters(_raw(spark, base))
+
+
+# ---- integrity checks -----------------------------------------------------
+
+def check_lookup_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Null or repeated keys in the code lookups and the place dimension."""
+    lookups = {code: read_table(spark, base, f"{code}_info") for code in ("ward", "area", "region", "category")}
+    return checks.lookup_key_problems(lookups, read_table(spark, base, "region_dim"))
+
+
+def orphan_places(spark: SparkSession, base: str) -> DataFrame:
+    """Places in listings but not in the dimension, and the reverse."""
+    return checks.orphan_places(_clean_store(spark, base), read_table(spark, base, "region_dim"))
+
+
+def check_column_limits(spark: SparkSession, base: str) -> DataFrame:
+    """Clean values too long or too large for the warehouse columns."""
+    return checks.column_limit_violations(_clean_store(spark, base))
