@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators import checks, dimensions, facts, quality, reports, watermarks
-from estatelake.plans import clean_feeds
+from estatelake.plans import clean_feeds, ingest, warehouse
+from estatelake.sources import pages
 from estatelake.sources.tables import read_table
 
 
@@ -301,3 +302,34 @@ def orphan_places(spark: SparkSession, base: str) -> DataFrame:
 def check_column_limits(spark: SparkSession, base: str) -> DataFrame:
     """Clean values too long or too large for the warehouse columns."""
     return checks.column_limit_violations(_clean_store(spark, base))
+
+
+# ---- crawl ingest ---------------------------------------------------------
+
+def explode_ad_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Landed response pages as one row per ad with its position."""
+    return pages.explode_pages(read_table(spark, base, "ad_pages"))
+
+
+def ingest_ad_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Crawled ads newer than their feed's raw watermark, ready to append to the raw store."""
+    return ingest.new_ads(read_table(spark, base, "ad_pages"), _raw(spark, base)).select(*ingest.INGEST_COLUMNS)
+
+
+def feed_ingest_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed: crawled ads and how many are new."""
+    return ingest.ingest_counts(read_table(spark, base, "ad_pages"), _raw(spark, base))
+
+
+# ---- warehouse loads ------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows for the days after the last loaded day (none loaded yet), gated on the slowest feed."""
+    return warehouse.refresh_fact(_clean_store(spark, base), read_table(spark, base, "category_info"),
+                                  read_table(spark, base, "region_dim"))
+
+
+def nightly_market_load(spark: SparkSession, base: str) -> DataFrame:
+    """The daily fact after cleaning new raw ads of all feeds into the store."""
+    return warehouse.nightly_fact(_raw(spark, base), _lookups(spark, base), _clean_store(spark, base),
+                                  read_table(spark, base, "category_info"), read_table(spark, base, "region_dim"))
