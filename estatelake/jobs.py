@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import checks, dimensions, facts, quality, reports, watermarks
+from estatelake.operators import accounts, checks, dimensions, facts, quality, reports, watermarks
 from estatelake.plans import clean_feeds, ingest, warehouse
 from estatelake.sources import pages
 from estatelake.sources.tables import read_table
@@ -333,3 +333,22 @@ def nightly_market_load(spark: SparkSession, base: str) -> DataFrame:
     """The daily fact after cleaning new raw ads of all feeds into the store."""
     return warehouse.nightly_fact(_raw(spark, base), _lookups(spark, base), _clean_store(spark, base),
                                   read_table(spark, base, "category_info"), read_table(spark, base, "region_dim"))
+
+
+# ---- accounts and text ----------------------------------------------------
+
+def account_posting_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's postings grouped into sessions split by 30-minute gaps."""
+    return accounts.posting_sessions(_raw(spark, base))
+
+
+def shared_text_account_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts linked by identical descriptions, as connected groups."""
+    from estatelake.session import shared_dir
+    shared_dir(spark)
+    return accounts.shared_text_groups(_clean_store(spark, base))
+
+
+def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of listings by different accounts with nearly the same description."""
+    return accounts.near_duplicate_pairs(_clean_store(spark, base))
