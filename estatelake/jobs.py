@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import accounts, checks, dimensions, facts, quality, reports, watermarks
+from estatelake.operators import accounts, checks, dimensions, facts, models, quality, reports, watermarks
 from estatelake.plans import clean_feeds, ingest, warehouse
 from estatelake.sources import pages
 from estatelake.sources.tables import read_table
@@ -352,3 +352,20 @@ def shared_text_account_groups(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of listings by different accounts with nearly the same description."""
     return accounts.near_duplicate_pairs(_clean_store(spark, base))
+
+
+# ---- models ---------------------------------------------------------------
+
+def price_per_m2_model(spark: SparkSession, base: str) -> DataFrame:
+    """Price per m2 learned on sale listings before October 2024 and predicted for later ones."""
+    return models.price_per_m2_model(_clean_store(spark, base))[1]
+
+
+def subtype_imputation_model(spark: SparkSession, base: str) -> DataFrame:
+    """Subtype codes predicted from text and attributes, with held-out rows for evaluation."""
+    return models.subtype_imputation(_raw(spark, base))
+
+
+def location_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """K-means market micro-areas on listing coordinates."""
+    return models.location_clusters(_clean_store(spark, base))
