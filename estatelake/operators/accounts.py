@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.text import collapse_spaces, nfc, words
 from estatelake.operators.ordered import previous_in_order
-from estatelake.session import new_work_dir
+from estatelake.session import shared_dir
 from estatelake.sources.documents import conform_documents
 
 DAY_MS = 86_400_000
@@ -80,16 +80,16 @@ def shared_text_groups(clean: DataFrame, min_chars: int = 50, max_rounds: int =
 def with_shingle_hashes(df: DataFrame, text: str, out: str = "sh", size: int = 5) -> DataFrame:
     """Adds the sorted distinct hashes of a text's ``size``-word shingles (NULL under ``size`` words).
 
-    Shingles are built by zipping ``size`` shifted slices of the word array, so
-    each row costs linear work in its length whatever the optimizer inlines.
+    The words are a column of their own, read by every shifted slice, and the
+    shingles come from zipping ``size`` shifted slices, so a row costs work
+    linear in its length.
     """
-    toks = words(F.col(text))
-    n = F.size(toks)
-    count = n - size + 1
-    shifted = [F.slice(toks, j + 1, F.greatest(count, F.lit(1))).alias(f"w{j}") for j in range(size)]
+    toks = df.withColumn("_toks", words(F.col(text))).withColumn("_n", F.size("_toks"))
+    count = F.greatest(F.col("_n") - size + 1, F.lit(1))
+    shifted = [F.slice("_toks", j + 1, count).alias(f"w{j}") for j in range(size)]
     shingles = F.transform(F.arrays_zip(*shifted),
                            lambda s: F.xxhash64(F.concat_ws(" ", *[s[f"w{j}"] for j in range(size)])))
-    return df.withColumn(out, F.when(n >= size, F.array_sort(F.array_distinct(shingles))))
+    return toks.withColumn(out, F.when(F.col("_n") >= size, F.array_sort(F.array_distinct(shingles)))).drop("_toks", "_n")
 
 
 def near_duplicate_pairs(clean: DataFrame, threshold: float = 0.8, bands: int = 24, rows_per_band: int = 5,
@@ -101,11 +101,17 @@ def near_duplicate_pairs(clean: DataFrame, threshold: float = 0.8, bands: int =
     candidates, which are then verified with the exact Jaccard index.  At 0.8
     similarity a true pair is missed with probability below 1e-4.
     """
-    listings = clean.select("list_id", "account_id", "body").dropDuplicates(["list_id"])
+    # Text work is CPU-bound: spread it over the configured shuffle partitions by list_id.
+    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listings = clean.select("list_id", "account_id", "body").repartition(parts, "list_id").dropDuplicates(["list_id"])
     listings = with_shingle_hashes(listings, "body", "sh", shingle_size).select("list_id", "account_id", "sh").where(
         F.col("sh").isNotNull())
     listings = listings.withColumn("text_id", F.xxhash64(F.col("sh")))
-    texts = listings.groupBy("text_id").agg(F.first("sh").alias("sh"))
+    # Shingle sets feed several joins below: write them once to the shared
+    # checkpoint folder instead of recomputing them from the text each time.
+    shared_dir(clean.sparkSession)
+    listings = listings.checkpoint(eager=True)
+    texts = listings.groupBy("text_id").agg(F.first("sh").alias("sh")).checkpoint(eager=True)
     # MinHash with k universal hash functions (a*x + b) mod p over one 64-bit hash per
     # shingle: one explode, then k min() aggregates evaluated in generated code.
     k = bands * rows_per_band
