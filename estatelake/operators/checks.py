@@ -99,3 +99,16 @@ def fact_key_problems(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, Seque
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("rows") > 0)
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------
+
+ORPHAN_PLACES_SQL = """
+WITH p AS (SELECT region_name AS region, area_name AS area, ward_name AS ward, count(*) AS listings
+           FROM clean_listings GROUP BY ALL)
+SELECT region, area, ward, 'listing' AS side, listings, CAST(NULL AS INTEGER) AS region_key FROM p
+WHERE NOT EXISTS (SELECT 1 FROM region_dim d WHERE d.region = p.region AND d.area = p.area AND d.ward = p.ward)
+UNION ALL
+SELECT region, area, ward, 'dimension', 0, region_key FROM region_dim d
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE d.region = p.region AND d.area = p.area AND d.ward = p.ward)
+"""

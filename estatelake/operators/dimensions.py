@@ -96,3 +96,29 @@ def derived_lookups(raw: DataFrame) -> DataFrame:
         F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("name").alias("v")))).alias("b"),
     )
     return best.select("code_field", "code", F.col("b.v").alias("name"), F.col("documents").cast("long").alias("documents"))
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------
+
+BUILD_REGION_DIM_SQL = """
+WITH t AS (SELECT DISTINCT region_name AS region, area_name AS area, ward_name AS ward FROM clean_listings),
+n AS (SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM region_dim d WHERE d.region IS NOT DISTINCT FROM t.region
+                                        AND d.area IS NOT DISTINCT FROM t.area AND d.ward IS NOT DISTINCT FROM t.ward))
+SELECT region_key, region, area, ward FROM region_dim
+UNION ALL
+SELECT CAST((SELECT coalesce(max(region_key), 0) FROM region_dim) + row_number() OVER (ORDER BY region, area, ward) AS INTEGER),
+       region, area, ward FROM n
+"""
+
+BUILD_DATE_DIM_SQL = """
+WITH b AS (SELECT min(TRY_CAST(substr(date, 1, 10) AS DATE)) AS lo, max(TRY_CAST(substr(date, 1, 10) AS DATE)) AS hi
+           FROM clean_listings),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b WHERE lo IS NOT NULL)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, CAST(day(date) AS INTEGER),
+       CAST(month(date) AS INTEGER), CAST(year(date) AS INTEGER), dayname(date) FROM d
+"""
+
+BUILD_DEAL_DIM_SQL = """
+SELECT DISTINCT CASE type WHEN 's' THEN 1 ELSE 2 END AS type_key, CASE type WHEN 's' THEN 'Mua bán' ELSE 'Thuê' END AS type_name
+FROM clean_listings WHERE type IN ('s', 'u')
+"""

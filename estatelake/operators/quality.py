@@ -195,3 +195,99 @@ def ward_heavy_hitters(raw: DataFrame, k: int = 20) -> DataFrame:
     totals = counts.groupBy(*FEED).agg(F.sum("estimated_documents").alias("_n"))
     out = counts.join(F.broadcast(totals), FEED)
     return out.where(F.col("estimated_documents") > 0.75 * F.col("_n") / k).select(*FEED, "ward", "estimated_documents")
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------
+
+def _num(field: str) -> str:
+    return f"CAST(trunc(TRY_CAST(json_extract_string(doc, '$.{field}') AS DOUBLE)) AS BIGINT)"
+
+
+def _declared_values() -> str:
+    return ", ".join(f"('{k}', '{n}')" for k in KINDS for n, _ in kind_fields(k))
+
+
+EXACT_DUPLICATE_DOCUMENTS_SQL = """
+SELECT deal, kind, min(doc_id) AS first_doc_id, count(*) AS copies, min(stored_at), max(stored_at)
+FROM raw_ads GROUP BY deal, kind, doc HAVING count(*) >= 2
+"""
+
+MISFILED_DOCUMENTS_SQL = """
+WITH d AS (SELECT doc_id, deal, kind, TRY_CAST(json_extract_string(doc, '$.category') AS INTEGER) AS category,
+                  json_extract_string(doc, '$.type') AS type FROM raw_ads),
+e AS (SELECT *,
+        coalesce(category IS NOT NULL AND category <> CASE kind WHEN 'apartment' THEN 1010 WHEN 'house' THEN 1020
+                 WHEN 'office' THEN 1030 WHEN 'land' THEN 1040 END, false) AS bc,
+        coalesce(type IS NOT NULL AND type <> CASE deal WHEN 'sell' THEN 's' WHEN 'rent' THEN 'u' END, false) AS bt
+      FROM d)
+SELECT doc_id, deal, kind, category, type, CASE WHEN bc AND bt THEN 'both' WHEN bc THEN 'category' ELSE 'type' END
+FROM e WHERE bc OR bt
+"""
+
+LATE_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT doc_id, deal, kind, stored_at, {_num('list_time')} AS list_time FROM raw_ads)
+SELECT doc_id, deal, kind, list_time, stored_at, (epoch_ms(stored_at) - list_time) / 3600000.0 AS delay_hours
+FROM d WHERE list_time IS NOT NULL AND (epoch_ms(stored_at) - list_time) / 3600000.0 > 48
+"""
+
+UNPARSEABLE_NUMBERS_SQL = " UNION ALL ".join(
+    f"""SELECT doc_id, deal, kind, '{f}' AS field, json_extract_string(doc, '$.{f}') AS value FROM raw_ads
+        WHERE json_type(doc, '$.{f}') = 'VARCHAR'
+          AND NOT regexp_matches(json_extract_string(doc, '$.{f}'), '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$')"""
+    for f in NUMBER_FIELDS)
+
+FIELD_FILL_RATES_SQL = f"""
+WITH f(kind, field) AS (VALUES {_declared_values()}),
+d AS (SELECT r.deal, r.kind, f.field, json_type(r.doc, '$.' || f.field) AS t FROM raw_ads r JOIN f USING (kind))
+SELECT deal, kind, field, count(*) AS documents, count(*) FILTER (WHERE t IS NOT NULL AND t <> 'NULL') AS filled,
+       count(*) FILTER (WHERE t IS NOT NULL AND t <> 'NULL') / count(*) AS fill_rate
+FROM d GROUP BY ALL
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH f(kind, field) AS (VALUES {_declared_values()}),
+k AS (SELECT kind, doc_id, unnest(json_keys(doc)) AS field FROM raw_ads)
+SELECT kind, field, count(DISTINCT doc_id) AS documents, min(doc_id) AS example_doc_id
+FROM k WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.kind = k.kind AND f.field = k.field) GROUP BY ALL
+"""
+
+DEDUP_LATEST_ADS_SQL = f"""
+WITH d AS (SELECT doc_id, deal, kind, {_num('ad_id')} AS ad_id, {_num('list_id')} AS list_id,
+                  {_num('list_time')} AS list_time FROM raw_ads),
+f AS (SELECT * FROM d WHERE ad_id IS NOT NULL AND list_time IS NOT NULL),
+v AS (SELECT deal, kind, ad_id, count(DISTINCT list_id) + max(CASE WHEN list_id IS NULL THEN 1 ELSE 0 END) AS versions
+      FROM f GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY deal, kind, ad_id
+                                   ORDER BY list_time DESC, list_id DESC NULLS LAST, doc_id DESC) AS rn FROM f)
+SELECT deal, kind, ad_id, list_id, list_time, doc_id, versions FROM r JOIN v USING (deal, kind, ad_id) WHERE rn = 1
+"""
+
+COLUMN_MODES_SQL = """
+WITH c(kind, column_name) AS (VALUES ('apartment', 'apartment_type'), ('apartment', 'furnishing_sell'),
+       ('house', 'house_type'), ('house', 'furnishing_sell'), ('office', 'commercial_type'),
+       ('office', 'furnishing_sell'), ('land', 'land_type')),
+d AS (SELECT r.deal, r.kind, c.column_name, TRY_CAST(json_extract_string(r.doc, '$.' || c.column_name) AS INTEGER) AS v
+      FROM raw_ads r JOIN c USING (kind)),
+cnt AS (SELECT deal, kind, column_name, v, count(*) AS n FROM d WHERE v IS NOT NULL GROUP BY ALL),
+best AS (SELECT deal, kind, column_name, arg_min(v, (-n, v)) AS mode, max(n) AS mode_count FROM cnt GROUP BY ALL),
+docs AS (SELECT deal, kind, column_name, count(*) AS documents FROM d GROUP BY ALL)
+SELECT deal, kind, column_name, mode, coalesce(mode_count, 0), documents FROM docs LEFT JOIN best USING (deal, kind, column_name)
+"""
+
+RELISTED_ADS_SQL = f"""
+WITH d AS (SELECT deal, kind, {_num('ad_id')} AS ad_id, {_num('list_id')} AS list_id, {_num('list_time')} AS list_time,
+                  TRY_CAST(json_extract_string(doc, '$.price') AS DOUBLE) AS price FROM raw_ads),
+f AS (SELECT * FROM d WHERE ad_id IS NOT NULL AND list_id IS NOT NULL)
+SELECT deal, kind, ad_id, count(DISTINCT list_id) AS versions, min(list_time), max(list_time),
+       arg_min_null(price, (list_time IS NULL, list_time, list_id, price)), arg_max_null(price, (list_time, list_id, price))
+FROM f GROUP BY ALL HAVING count(DISTINCT list_id) >= 2
+"""
+
+DAILY_CRAWL_VOLUME_SQL = f"""
+WITH d AS (SELECT doc_id, deal, kind, stored_at, {_num('list_id')} AS list_id, {_num('list_time')} AS list_time FROM raw_ads),
+r AS (SELECT *, row_number() OVER (PARTITION BY deal, kind, list_id ORDER BY stored_at, doc_id) AS rn FROM d)
+SELECT deal, kind, CAST(timezone('UTC', stored_at) AS DATE) AS day, count(*) AS documents,
+       count(*) FILTER (WHERE list_id IS NULL OR rn = 1) AS new_versions,
+       count(*) FILTER (WHERE list_time IS NOT NULL AND epoch_ms(stored_at) - list_time > 48 * 3600000) AS late_documents
+FROM r GROUP BY ALL
+"""

@@ -120,3 +120,44 @@ def feed_ingest_counts(page_ads: DataFrame, watermarks: DataFrame) -> DataFrame:
         F.coalesce("crawled", F.lit(0)).cast("long").alias("crawled"),
         F.coalesce("new_ads", F.lit(0)).cast("long").alias("new_ads"),
     )
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------
+
+def _feed_values() -> str:
+    return ", ".join(f"('{d}', '{k}')" for d, k in FEEDS)
+
+
+_RAW_TIMES = """
+WITH d AS (SELECT deal, kind,
+             greatest(CAST(trunc(TRY_CAST(json_extract_string(doc, '$.list_time') AS DOUBLE)) AS BIGINT),
+                      CAST(trunc(TRY_CAST(json_extract_string(doc, '$.orig_list_time') AS DOUBLE)) AS BIGINT)) AS g
+           FROM raw_ads)"""
+
+RAW_FEED_WATERMARKS_SQL = _RAW_TIMES + """
+SELECT deal, kind, max(g) AS watermark_ms,
+       strftime(make_timestamp(max(g) * 1000 + 7 * 3600000000), '%Y-%m-%d %H:%M:%S') AS watermark_local
+FROM d GROUP BY ALL
+"""
+
+GLOBAL_RAW_WATERMARK_SQL = _RAW_TIMES + """
+SELECT max(g) AS watermark_ms, CAST(count(DISTINCT (deal, kind)) AS INTEGER) AS feeds FROM d
+"""
+
+CLEAN_FEED_WATERMARKS_SQL = f"""
+WITH f(deal, kind) AS (VALUES {_feed_values()}),
+c AS (SELECT deal, kind, max(coalesce(try_strptime(date, '%Y-%m-%d %H:%M:%S'), try_strptime(date, '%Y-%m-%d'))) AS t,
+             count(*) AS n FROM clean_listings GROUP BY ALL),
+w AS (SELECT f.deal, f.kind, coalesce(strftime(t, '%Y-%m-%d %H:%M:%S'), '1900-01-01 00:00:00') AS watermark, n
+      FROM f LEFT JOIN c USING (deal, kind))
+SELECT deal, kind, watermark, CAST(substr(watermark, 1, 10) AS DATE) AS newest_day, coalesce(n, 0) AS rows FROM w
+"""
+
+SLOWEST_FEED_WATERMARK_SQL = f"""
+WITH f(deal, kind) AS (VALUES {_feed_values()}),
+c AS (SELECT deal, kind, max(TRY_CAST(substr(date, 1, 10) AS DATE)) AS d FROM clean_listings GROUP BY ALL),
+w AS (SELECT f.deal, f.kind, coalesce(d, DATE '1900-01-01') AS d FROM f LEFT JOIN c USING (deal, kind))
+SELECT min(d) AS complete_through, list_sort(list(deal || '/' || kind) FILTER (WHERE d = (SELECT min(d) FROM w))),
+       CAST(max(d) - min(d) AS INTEGER) AS spread_days
+FROM w
+"""
