@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.codes import deal_type_key, deal_type_name, subtype_code, subtype_label
 from estatelake.functions.temporal import date_key, day_of_text, weekday_name
-from estatelake.operators.common import bounded_broadcast
 from estatelake.operators.dimensions import property_matches
 
 FACT_KEYS = ("property_type_key", "property_subtype_key", "type_key", "region_key", "date_key")
@@ -47,7 +46,8 @@ def fact_inputs(clean: DataFrame, category_info: DataFrame, region_dim: DataFram
         subtype_label(F.col("kind"), subtype_code(F.col("kind"))).alias("property_subtype"),
         "price", "size", "price_million_per_m2",
     ).where(F.col("type_key").isNotNull() & F.col("date_key").isNotNull())
-    places = bounded_broadcast(region_dim.select("region_key", "region", "area", "ward"))
+    # The place dimension is broadcast by the planner when its measured size is small.
+    places = region_dim.select("region_key", "region", "area", "ward")
     props = F.broadcast(property_matches(category_info))  # at most 18 rows per listed category name
     joined = rows.join(places, ["region", "area", "ward"]).join(props, ["category_name", "property_subtype"])
     return joined.select(*FACT_KEYS, "price", "size", "price_million_per_m2")

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelake.operators.common import bounded_broadcast
 
 # Bracket half-width (in quantile) and sketch accuracy for exact medians.
 _BRACKET = 0.002
@@ -33,7 +32,8 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - _BRACKET), min(1.0, 0.5 + _BRACKET)], _ACCURACY).alias("_br"),
     ).select(*groups, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
-    brackets = bounded_broadcast(brackets)
+    # One row per group; adaptive execution sees its real size after the
+    # aggregate and broadcasts it when small, else keeps a sort-merge join.
     tagged = vals.join(brackets, groups)
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
@@ -44,7 +44,6 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     )
     # Groups whose bracket misses a middle rank (the sketch erred) are ranked in full.
     below = below.withColumn("_ok", (F.col("_below") < k1) & (F.col("_upto") >= k2))
-    below = bounded_broadcast(below)
     cand = tagged.join(below.select(*groups, "_below", "_ok"), groups).where(
         ~F.col("_ok") | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     cand = cand.withColumn("_base", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))

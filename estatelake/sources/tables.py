@@ -18,13 +18,36 @@ LISTING_TABLES = (
 )
 
 
+def _clean_store_ddl() -> str:
+    from estatelake.specs import CLEAN_STORE_COLUMNS
+    sql = {"long": "bigint", "int": "int", "double": "double", "bool": "boolean", "string": "string"}
+    # The stored clean tables keep both listing times as doubles.
+    return ", ".join(f"{n} {'double' if n in ('list_time', 'orig_list_time') else sql[t]}" for n, t in CLEAN_STORE_COLUMNS)
+
+
+# Declared schemas of the listing tables: reading with them skips schema inference.
+TABLE_SCHEMAS = {
+    "raw_ads": "doc_id bigint, deal string, kind string, stored_at timestamp, doc string",
+    "ad_pages": "page_id bigint, request_type string, category int, page_no int, fetched_at timestamp, body string",
+    "clean_listings": _clean_store_ddl(),
+    "ward_info": "ward int, ward_name string",
+    "area_info": "area int, area_name string",
+    "region_info": "region int, region_name string",
+    "category_info": "category int, category_name string",
+    "region_dim": "region_key int, region string, area string, ward string",
+}
+
+
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan ``<base>/<name>.parquet``; column pruning and filters push into the scan."""
-    return spark.read.parquet(table_path(base, name))
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
 
 
 def read_tables(spark: SparkSession, base: str, *names: str) -> dict[str, DataFrame]:
