@@ -30,14 +30,15 @@ def price_training_rows(clean: DataFrame) -> DataFrame:
     )
 
 
-PRICE_LEVELS = (("kind", "area_name", "ward_name"), ("kind", "area_name"), ("kind",))
+PRICE_LEVELS = (("kind", "subtype", "area_name", "ward_name"), ("kind", "area_name", "ward_name"), ("kind", "area_name"),
+                ("kind",))
 
 
 class PlaceMedianPriceModel:
     """Price per m2 as the training median of the most specific place level with data.
 
-    Levels, most specific first: (kind, district, ward), (kind, district),
-    kind.  Fitting is one exact-median aggregation per level; scoring is three
+    Levels, most specific first: (kind, subtype, district, ward), (kind,
+    district, ward), (kind, district), kind.  Fitting is one exact-median aggregation per level; scoring is three
     left joins and a coalesce, so both scale with the listings.
     """
 
