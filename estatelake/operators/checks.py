@@ -112,3 +112,39 @@ UNION ALL
 SELECT region, area, ward, 'dimension', 0, region_key FROM region_dim d
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE d.region = p.region AND d.area = p.area AND d.ward = p.ward)
 """
+
+
+def _lookup_keys_sql() -> str:
+    parts = []
+    for table, cols, kind in (("ward_info", ["ward"], "code"), ("area_info", ["area"], "code"),
+                              ("region_info", ["region"], "code"), ("category_info", ["category"], "code"),
+                              ("region_dim", ["region_key"], "code"), ("region_dim", ["region", "area", "ward"], "triple")):
+        key = " || ' | ' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+        nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+        parts.append(f"SELECT '{table}', '{kind}', {key}, 'duplicate', count(*) FROM {table} WHERE NOT ({nulls}) "
+                     f"GROUP BY {key} HAVING count(*) > 1")
+        parts.append(f"SELECT '{table}', '{kind}', NULL, 'null', count(*) FROM {table} WHERE {nulls} HAVING count(*) > 0")
+    return " UNION ALL ".join(parts)
+
+
+CHECK_LOOKUP_KEYS_SQL = _lookup_keys_sql()
+
+
+def _column_limits_sql() -> str:
+    from estatelake.sources.tables import TABLE_SCHEMAS
+    cols = [c.strip().split(" ") for c in TABLE_SCHEMAS["clean_listings"].split(",")]
+    parts = []
+    for name, typ in cols:
+        if typ == "string" and name not in UNLIMITED_TEXT:
+            parts.append(f"SELECT '{name}', 'varchar_255', count(*) FILTER (WHERE length({name}) > 255), "
+                         f"CAST(max(length({name})) AS INTEGER) FROM clean_listings")
+            if name in DIMENSION_TEXT:
+                parts.append(f"SELECT '{name}', 'nvarchar_50', count(*) FILTER (WHERE length({name}) > 50), "
+                             f"CAST(max(length({name})) AS INTEGER) FROM clean_listings")
+    for name in INT32_COLUMNS:
+        parts.append(f"SELECT '{name}', 'int32', count(*) FILTER (WHERE {name} < -2147483648 OR {name} > 2147483647), "
+                     f"CAST(NULL AS INTEGER) FROM clean_listings")
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") t(column_name, limit_name, violations, max_length) WHERE violations > 0"
+
+
+CHECK_COLUMN_LIMITS_SQL = _column_limits_sql()

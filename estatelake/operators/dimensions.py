@@ -122,3 +122,27 @@ BUILD_DEAL_DIM_SQL = """
 SELECT DISTINCT CASE type WHEN 's' THEN 1 ELSE 2 END AS type_key, CASE type WHEN 's' THEN 'Mua bán' ELSE 'Thuê' END AS type_name
 FROM clean_listings WHERE type IN ('s', 'u')
 """
+
+
+def _property_dim_sql() -> str:
+    from estatelake.functions.codes import subtype_values_sql
+    return f"""
+WITH sub(category, kind, subtype, label) AS (VALUES {subtype_values_sql()}),
+n AS (SELECT category, min(category_name) AS name FROM category_info GROUP BY category)
+SELECT s.category, s.subtype, n.name, s.label FROM sub s LEFT JOIN n USING (category)
+"""
+
+
+BUILD_PROPERTY_DIM_SQL = _property_dim_sql()
+
+CODE_NAME_PAIRS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS code_field, TRY_CAST(json_extract_string(doc, '$.{c}') AS INTEGER) AS code, "
+    f"json_extract_string(doc, '$.{n}') AS name FROM raw_ads"
+    for c, n in CODE_NAME_FIELDS)
+
+BUILD_LOOKUPS_SQL = f"""
+WITH p AS ({CODE_NAME_PAIRS_SQL}),
+c AS (SELECT code_field, code, name, count(*) AS n FROM p WHERE code IS NOT NULL GROUP BY ALL)
+SELECT code_field, code, arg_min(name, (-n, name)) FILTER (WHERE name IS NOT NULL) AS name, sum(n) AS documents
+FROM c GROUP BY ALL
+"""

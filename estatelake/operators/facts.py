@@ -96,3 +96,22 @@ GROUP BY ALL
 
 # Reference SQL (DuckDB dialect) for the daily fact over the whole clean store.
 DAILY_MARKET_FACT_SQL = _fact_sql()
+
+
+def _standardize_sql() -> str:
+    from estatelake.functions.codes import subtype_values_sql
+    return f"""
+WITH sub(category, kind, subtype, label) AS (VALUES {subtype_values_sql()}),
+c AS (SELECT *, TRY_CAST(substr(date, 1, 10) AS DATE) AS d,
+             CASE kind WHEN 'apartment' THEN apartment_type WHEN 'house' THEN house_type
+                       WHEN 'office' THEN commercial_type WHEN 'land' THEN land_type END AS code
+      FROM clean_listings)
+SELECT c.deal, c.kind, c.ad_id, c.list_id, c.d AS day_date, day(c.d), month(c.d), year(c.d), dayname(c.d),
+       CASE c.type WHEN 's' THEN 'Mua bán' WHEN 'u' THEN 'Thuê' END AS type_name, c.category_name, s.label,
+       c.region_name, c.area_name, c.ward_name, c.price, c.size, c.price_million_per_m2
+FROM c LEFT JOIN sub s ON s.kind = c.kind AND s.subtype = c.code
+"""
+
+
+# Reference SQL (DuckDB dialect) for the standardised listing rows.
+STANDARDIZE_LISTINGS_SQL = _standardize_sql()

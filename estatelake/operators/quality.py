@@ -14,6 +14,7 @@ from estatelake.functions.codes import category_of_kind
 from estatelake.functions.temporal import instant_millis, utc_day
 from estatelake.functions.text import canonical_name
 from estatelake.operators.common import latest_per_key, most_frequent
+from estatelake.operators.dimensions import CODE_NAME_PAIRS_SQL
 from estatelake.sources.documents import conform_documents, document_keys, field_text, with_field_text
 from estatelake.specs import CODE_NAME_FIELDS, DEAL_LETTER, KINDS, NUMBER_FIELDS, SUBTYPE_COLUMN, all_fields, kind_fields
 
@@ -291,3 +292,12 @@ SELECT deal, kind, CAST(timezone('UTC', stored_at) AS DATE) AS day, count(*) AS
        count(*) FILTER (WHERE list_time IS NOT NULL AND epoch_ms(stored_at) - list_time > 48 * 3600000) AS late_documents
 FROM r GROUP BY ALL
 """
+
+PLACE_NAME_VARIANTS_SQL = f"""
+WITH p AS ({CODE_NAME_PAIRS_SQL}),
+c AS (SELECT code_field, code, name, count(*) AS n FROM p WHERE code IS NOT NULL AND name IS NOT NULL GROUP BY ALL)
+SELECT code_field, code, count(*) AS spellings,
+       count(DISTINCT lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g')))) AS canonical_forms,
+       sum(n) AS documents, arg_min(name, (-n, name)) AS top_name
+FROM c GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from estatelake import jobs
-from estatelake.operators import checks, dimensions, quality, watermarks
+from estatelake.operators import checks, dimensions, facts, quality, watermarks
 from tests.conftest import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -25,6 +25,12 @@ CASES = [
     ("build_region_dim", dimensions.BUILD_REGION_DIM_SQL),
     ("build_date_dim", dimensions.BUILD_DATE_DIM_SQL),
     ("build_deal_dim", dimensions.BUILD_DEAL_DIM_SQL),
+    ("build_property_dim", dimensions.BUILD_PROPERTY_DIM_SQL),
+    ("build_lookups", dimensions.BUILD_LOOKUPS_SQL),
+    ("place_name_variants", quality.PLACE_NAME_VARIANTS_SQL),
+    ("check_lookup_keys", checks.CHECK_LOOKUP_KEYS_SQL),
+    ("check_column_limits", checks.CHECK_COLUMN_LIMITS_SQL),
+    ("standardize_listings", facts.STANDARDIZE_LISTINGS_SQL),
 ]
 
 
