@@ -161,3 +161,14 @@ SELECT min(d) AS complete_through, list_sort(list(deal || '/' || kind) FILTER (W
        CAST(max(d) - min(d) AS INTEGER) AS spread_days
 FROM w
 """
+
+
+def fact_watermark(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """One row: the latest calendar date that has a fact row (through the date dimension), else 1900-01-01."""
+    dated = fact.select("date_key").distinct().join(date_dim.select("date_key", "date"), "date_key")
+    return dated.agg(F.coalesce(F.max("date"), F.lit(FLOOR_DAY).cast("date")).alias("loaded_through"))
+
+
+def sort_newest_first(df: DataFrame, time_col: str = "list_time") -> DataFrame:
+    """Listings ordered newest first (for output; jobs pick newest rows with aggregates instead)."""
+    return df.orderBy(F.desc(time_col))
