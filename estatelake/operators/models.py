@@ -27,18 +27,20 @@ def price_training_rows(clean: DataFrame) -> DataFrame:
         F.coalesce(subtype_code(F.col("kind")), F.lit(0)).cast("string").alias("subtype"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in PRICE_NUMERIC],
         (F.col("price") / F.col("size") / 1e6).alias("actual"),
+        F.lit(1).alias("_all"),
     )
 
 
 PRICE_LEVELS = (("kind", "subtype", "area_name", "ward_name"), ("kind", "area_name", "ward_name"), ("kind", "area_name"),
-                ("kind",))
+                ("kind",), ("_all",))
 
 
 class PlaceMedianPriceModel:
     """Price per m2 as the training median of the most specific place level with data.
 
     Levels, most specific first: (kind, subtype, district, ward), (kind,
-    district, ward), (kind, district), kind.  Fitting is one exact-median aggregation per level; scoring is three
+    district, ward), (kind, district), kind, and all training rows, so every
+    row gets a prediction.  Fitting is one exact-median aggregation per level; scoring is three
     left joins and a coalesce, so both scale with the listings.
     """
 

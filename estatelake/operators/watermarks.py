@@ -1,7 +1,7 @@
 """High-water marks of the raw and clean stores, and the load gates built on them.
 
 Watermarks are small per-feed DataFrames (at most eight rows), never scalars on
-the driver, so they join straight into the jobs that use them.
+the Spark driver, so they join straight into the jobs that use them.
 """
 
 from __future__ import annotations

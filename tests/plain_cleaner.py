@@ -1,4 +1,4 @@
-"""A plain-Python cleaner over raw JSON documents, used as an independent reference.
+"""A plain-Python cleaner over raw JSON documents, used to check the Spark jobs independently.
 
 It follows the clean-store rules one document at a time; tests compare the
 Spark jobs with it on the small and medium tables.

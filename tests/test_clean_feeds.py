@@ -1,4 +1,4 @@
-"""Clean jobs against a plain-Python reference cleaner, plus the golden rules on invented rows."""
+"""Clean jobs against a plain-Python cleaner, plus the golden rules on invented rows."""
 
 import json
 import math
@@ -8,7 +8,7 @@ import pytest
 from estatelake import jobs
 from estatelake.plans import clean_feeds
 from estatelake.specs import kind_fields
-from tests import reference_clean
+from tests import plain_cleaner
 
 
 def _same(a, b):
@@ -21,10 +21,10 @@ def _same(a, b):
 
 @pytest.mark.parametrize("kind", ["apartment", "house", "office", "land"])
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
-def test_clean_kind_matches_reference(spark, request, kind, scale):
+def test_clean_kind_matches_plain_cleaner(spark, request, kind, scale):
     base = request.getfixturevalue(scale)
     got = {(r["deal"], r["ad_id"]): r.asDict() for r in getattr(jobs, f"clean_{kind}_feeds")(spark, base).collect()}
-    want = reference_clean.clean_kind(base, kind)
+    want = plain_cleaner.clean_kind(base, kind)
     assert set(got) == set(want)
     for key, row in want.items():
         for name, _ in kind_fields(kind):
@@ -37,12 +37,12 @@ def test_clean_columns_follow_the_store_layout(spark, small):
     assert dict(df.dtypes)["list_time"] == "bigint"
 
 
-def test_rejects_match_reference(spark, medium):
+def test_rejects_match_plain_cleaner(spark, medium):
     got = {r["doc_id"]: r["reason"] for r in jobs.clean_rejects(spark, medium).collect()}
-    look = reference_clean.lookups(medium)
+    look = plain_cleaner.lookups(medium)
     want = {}
-    for doc_id, kind, doc in reference_clean._rows(medium, "SELECT doc_id, kind, doc FROM raw_ads"):
-        reason = reference_clean.rejects(json.loads(doc), kind, look)
+    for doc_id, kind, doc in plain_cleaner._rows(medium, "SELECT doc_id, kind, doc FROM raw_ads"):
+        reason = plain_cleaner.rejects(json.loads(doc), kind, look)
         if reason:
             want[doc_id] = reason
     assert got == want
@@ -50,7 +50,7 @@ def test_rejects_match_reference(spark, medium):
 
 def test_reconciliation_adds_up(spark, odd):
     rows = jobs.clean_reconciliation(spark, odd).collect()
-    total = reference_clean._rows(odd, "SELECT count(*) FROM raw_ads")[0][0]
+    total = plain_cleaner._rows(odd, "SELECT count(*) FROM raw_ads")[0][0]
     assert sum(r["documents"] for r in rows) == total
     for r in rows:
         assert r["documents"] == r["rejected"] + r["superseded"] + r["kept"]

@@ -1,4 +1,4 @@
-"""Learned models judged on held-out rows."""
+"""Learned models checked on held-out rows."""
 
 import statistics
 
