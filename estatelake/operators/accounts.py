@@ -138,8 +138,14 @@ def near_duplicate_pairs(clean: DataFrame, threshold: float = 0.8, bands: int =
     text_pairs = similar.select("ta", "tb", "similarity").unionByName(
         similar.select(F.col("tb").alias("ta"), F.col("ta").alias("tb"), "similarity")).unionByName(
         texts.select(F.col("text_id").alias("ta"), F.col("text_id").alias("tb"), F.lit(1.0).alias("similarity")))
-    la = listings.select(F.col("text_id").alias("ta"), F.col("list_id").alias("list_id_a"), F.col("account_id").alias("acc_a"))
-    lb = listings.select(F.col("text_id").alias("tb"), F.col("list_id").alias("list_id_b"), F.col("account_id").alias("acc_b"))
-    pairs = text_pairs.join(la, "ta").join(lb, "tb").where(
-        (F.col("list_id_a") < F.col("list_id_b")) & ~F.col("acc_a").eqNullSafe(F.col("acc_b")))
+    # Expand text pairs to listing pairs through (text, account) pairs first, so
+    # listings of the same account are never paired only to be thrown away.
+    text_accounts = listings.select("text_id", "account_id").distinct()
+    acc_pairs = (text_pairs
+                 .join(text_accounts.select(F.col("text_id").alias("ta"), F.col("account_id").alias("acc_a")), "ta")
+                 .join(text_accounts.select(F.col("text_id").alias("tb"), F.col("account_id").alias("acc_b")), "tb")
+                 .where(~F.col("acc_a").eqNullSafe(F.col("acc_b"))))
+    la = listings.select(F.col("text_id").alias("ta"), F.col("account_id").alias("acc_a"), F.col("list_id").alias("list_id_a"))
+    lb = listings.select(F.col("text_id").alias("tb"), F.col("account_id").alias("acc_b"), F.col("list_id").alias("list_id_b"))
+    pairs = acc_pairs.join(la, ["ta", "acc_a"]).join(lb, ["tb", "acc_b"]).where(F.col("list_id_a") < F.col("list_id_b"))
     return pairs.select("list_id_a", "list_id_b", "similarity")
