@@ -34,6 +34,7 @@ def property_dim(category_info: DataFrame) -> DataFrame:
     """One row per property type and subtype; the type's name comes from the category lookup."""
     names = category_info.groupBy("category").agg(F.min("category_name").alias("property_type"))
     subtypes = subtype_frame(category_info.sparkSession)
+    # One name per category code after the aggregate, joined to 18 subtype rows.
     return subtypes.join(F.broadcast(names), "category", "left").select(
         F.col("category").alias("property_type_key"),
         F.col("subtype").alias("property_subtype_key"),

@@ -48,7 +48,8 @@ def fact_inputs(clean: DataFrame, category_info: DataFrame, region_dim: DataFram
     ).where(F.col("type_key").isNotNull() & F.col("date_key").isNotNull())
     # The place dimension is broadcast by the planner when its measured size is small.
     places = region_dim.select("region_key", "region", "area", "ward")
-    props = F.broadcast(property_matches(category_info))  # at most 18 rows per listed category name
+    # The category lookup holds one row per code, so this is at most the 18 subtype rows.
+    props = F.broadcast(property_matches(category_info))
     joined = rows.join(places, ["region", "area", "ward"]).join(props, ["category_name", "property_subtype"])
     return joined.select(*FACT_KEYS, "price", "size", "price_million_per_m2")
 
