@@ -88,7 +88,9 @@ def run_refresh(spark: SparkSession, clean: DataFrame, category_info: DataFrame,
 
 def enlarge_store(clean: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The clean store with new rows appended in its own layout (times stored as doubles)."""
-    cast = new_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in clean.schema.fields])
+    have = set(new_rows.columns)
+    cast = new_rows.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in clean.schema.fields])
     return clean.unionByName(cast)
 
 

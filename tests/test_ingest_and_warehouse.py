@@ -120,3 +120,23 @@ def test_nightly_load_restart_gives_same_store_and_fact(spark, small):
     assert_same_rows(second, expected)
     batch = spark.read.parquet(f"{out}/clean_batches").count()
     assert batch == clean_feeds.clean_all_kinds(raw, look, clean).count()
+
+
+def test_clean_load_appends_once(spark, small):
+    import shutil
+    out = tempfile.mkdtemp(prefix="clean-load-")
+    raw = read_table(spark, small, "raw_ads")
+    clean = read_table(spark, small, "clean_listings")
+    look = _lookups(spark, small)
+    expected = clean_feeds.clean_kind(raw, look, clean, "house").count()
+    first = clean_feeds.run_clean_load(spark, raw, look, clean, "house", out, "run-1")
+    assert first["rows"] == expected
+    # Lose the run record, as after a stop, and run the same batch again: its partitions are replaced.
+    shutil.rmtree(f"{out}/_runs")
+    clean_feeds.run_clean_load(spark, raw, look, clean, "house", out, "run-1")
+    assert spark.read.parquet(f"{out}/clean_batches").count() == expected
+    later = clean_feeds.run_clean_load(spark, raw, look, clean, "house", out, "run-2")
+    assert later["rows"] == 0 and later["feeds"] == ""
+    assert spark.read.parquet(f"{out}/clean_batches").count() == expected
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    assert quarantined == clean_feeds.kind_rejects(raw, look, "house").count()
