@@ -40,7 +40,15 @@ def test_subtype_model_predicts_valid_codes(spark, medium):
     assert all(1 <= r["predicted_subtype"] <= 6 for r in rows)
     hold = [r for r in rows if r["split"] == "holdout"]
     acc = sum(r["predicted_subtype"] == r["subtype"] for r in hold) / len(hold)
-    assert acc > 0.25
+    # The alternative it replaces: each feed's most frequent code among the training rows.
+    counts = {}
+    for r in rows:
+        if r["split"] == "train":
+            feed = counts.setdefault((r["deal"], r["kind"]), {})
+            feed[r["subtype"]] = feed.get(r["subtype"], 0) + 1
+    mode = {f: min(c, key=lambda v: (-c[v], v)) for f, c in counts.items()}
+    baseline = sum(mode.get((r["deal"], r["kind"])) == r["subtype"] for r in hold) / len(hold)
+    assert acc > baseline
 
 
 def test_location_clusters_cover_every_located_listing(spark, medium):
