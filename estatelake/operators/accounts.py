@@ -120,14 +120,19 @@ def near_duplicate_pairs(clean: DataFrame, threshold: float = 0.8, bands: int =
     shingle_rows = texts.select("text_id", F.explode("sh").alias("h")).select(
         "text_id", F.pmod(F.col("h"), F.lit(prime)).alias("x"))
     minima = shingle_rows.groupBy("text_id").agg(
+        F.count(F.lit(1)).alias("n"),
         *[F.min(F.pmod(F.col("x") * a + b, F.lit(prime))).alias(f"m{i}") for i, (a, b) in enumerate(coeff)])
     band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)])
                           for b in range(bands)])
-    banded = minima.select("text_id", F.posexplode(band_keys).alias("band", "bucket"))
+    banded = minima.select("text_id", "n", F.posexplode(band_keys).alias("band", "bucket"))
     a = banded.alias("a")
     b = banded.alias("b")
+    # Jaccard >= t needs the smaller set to hold at least t of the larger one, so
+    # bucket mates of very different lengths are dropped inside the join, before
+    # any shingle set is fetched for the exact check.
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                  & (F.col("a.text_id") < F.col("b.text_id"))).select(
+                  & (F.col("a.text_id") < F.col("b.text_id"))
+                  & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n"))).select(
         F.col("a.text_id").alias("ta"), F.col("b.text_id").alias("tb")).distinct()
     sa = texts.select(F.col("text_id").alias("ta"), F.col("sh").alias("sa"))
     sb = texts.select(F.col("text_id").alias("tb"), F.col("sh").alias("sb"))
