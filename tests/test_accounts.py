@@ -35,6 +35,39 @@ def test_near_duplicates_against_all_pairs(spark, medium):
         assert pair in truth and abs(truth[pair] - sim) <= 0.05
 
 
+
+def test_near_duplicates_with_a_hot_text_family(spark):
+    """Invented ads: a third are small edits of one text, others differ in length or are too short."""
+    import random
+    from estatelake.operators.accounts import near_duplicate_pairs
+    rnd = random.Random(7)
+    vocab = [f"w{i}" for i in range(400)]
+    base = [rnd.choice(vocab) for _ in range(200)]
+    rows = []
+    for i in range(40):
+        words = list(base)
+        words[rnd.randrange(200)] = rnd.choice(vocab)
+        rows.append((i, i % 13, " ".join(words)))
+    rows.append((40, 99, " ".join(base[:100])))                 # half the base text: similarity below 0.8
+    rows.append((41, 98, " ".join(base + base[:3])))            # a little longer than the base
+    for i in range(42, 110):
+        rows.append((i, 200 + i, " ".join(rnd.choice(vocab) for _ in range(rnd.randint(5, 80)))))
+    rows += [(110, 1, "too short to shingle"), (111, 2, None), (112, 3, ""), (0, 0, rows[0][2])]
+    df = spark.createDataFrame(rows, "list_id bigint, account_id bigint, body string")
+    got = {(r["list_id_a"], r["list_id_b"]): r["similarity"] for r in near_duplicate_pairs(df).collect()}
+    sets = {lid: (acc, _shingles(body)) for lid, acc, body in rows if body and _shingles(body)}
+    truth = {}
+    for (la, (aa, sa)), (lb, (ab, sb)) in itertools.combinations(sorted(sets.items()), 2):
+        sim = len(sa & sb) / len(sa | sb)
+        if aa != ab and sim >= 0.7:
+            truth[(la, lb)] = sim
+    true_pairs = {k for k, v in truth.items() if v >= 0.8}
+    assert len(true_pairs) > 500
+    assert len(true_pairs & set(got)) >= 0.9 * len(true_pairs)
+    for pair, sim in got.items():
+        assert pair in truth and abs(truth[pair] - sim) <= 0.05
+
+
 def _normal(body):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFC", body.lower())).strip()
 
