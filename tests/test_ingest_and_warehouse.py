@@ -99,6 +99,24 @@ def test_run_refresh_is_repeatable(spark, medium):
     assert fact.count() == spark.read.parquet(f"{out}/{warehouse.FACT_DIR}").count()
 
 
+
+def test_run_refresh_refuses_a_fact_with_repeated_keys(spark, medium, monkeypatch):
+    out = tempfile.mkdtemp(prefix="warehouse-")
+    clean = read_table(spark, medium, "clean_listings")
+    cat = read_table(spark, medium, "category_info")
+    dim = read_table(spark, medium, "region_dim")
+    sound = warehouse.refresh_fact
+    monkeypatch.setattr(warehouse, "refresh_fact", lambda *a: sound(*a).unionByName(sound(*a)))
+    problems = warehouse.check_fact(warehouse.refresh_fact(clean, cat, dim), cat, dim, clean).collect()
+    assert sum(r["rows"] for r in problems) >= sound(clean, cat, dim).count()
+    try:
+        warehouse.run_refresh(spark, clean, cat, dim, out)
+        raise AssertionError("a fact with repeated keys was loaded")
+    except ValueError as e:
+        assert "fact integrity" in str(e)
+    assert warehouse.stores.read_marker(spark, f"{out}/{warehouse.PROGRESS_DIR}") is None
+
+
 def test_nightly_load_restart_gives_same_store_and_fact(spark, small):
     out = tempfile.mkdtemp(prefix="nightly-")
     raw = read_table(spark, small, "raw_ads")
