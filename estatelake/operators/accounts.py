@@ -49,20 +49,26 @@ def _normalized_bodies(clean: DataFrame, min_chars: int) -> DataFrame:
     return clean.select("account_id", body.alias("text")).where(F.length("text") >= min_chars)
 
 
-def shared_text_groups(clean: DataFrame, min_chars: int = 50, max_rounds: int = 50) -> DataFrame:
+def shared_text_groups(clean: DataFrame, min_chars: int = 50, max_rounds: int | None = None) -> DataFrame:
     """Accounts linked by posting the same normalised description, as connected groups.
 
     Connected components by min-label propagation on the account-text graph:
     each round every text takes the smallest label of its accounts and every
     account the smallest label of its texts.  Labels are checkpointed to the
     shared folder each round so lineage stays short; the loop stops when no
-    label changes.
+    label changes.  Labels only decrease, so it always ends (after at most the
+    longest account-text path); a caller's ``max_rounds`` limit raises rather
+    than return groups that are not final.
     """
     spark = clean.sparkSession
     edges = _normalized_bodies(clean, min_chars).select("account_id", F.sha2("text", 256).alias("text_id")).distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id"))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"account groups still changing after {max_rounds} rounds")
+        rounds += 1
         text_label = edges.join(labels, "account_id").groupBy("text_id").agg(F.min("label").alias("tl"))
         proposed = edges.join(text_label, "text_id").groupBy("account_id").agg(F.min("tl").alias("nl"))
         updated = labels.join(proposed, "account_id", "left").select(

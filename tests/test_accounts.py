@@ -104,6 +104,21 @@ def test_shared_text_groups_against_union_find(spark, medium):
     assert got == want
 
 
+
+def test_shared_text_groups_follow_a_long_chain(spark):
+    """Invented ads: account i shares one description with account i + 1, a path longer than 50 hops."""
+    from estatelake.operators.accounts import shared_text_groups
+    n = 56
+    rows = []
+    for i in range(n - 1):
+        body = f"Spacious flat near the river, listing text number {i} shared by two accounts"
+        rows += [(i, body), (i + 1, body)]
+    rows += [(900, "short"), (901, None)]
+    df = spark.createDataFrame(rows, "account_id bigint, body string")
+    got = {r["account_id"]: (r["group_id"], r["group_size"]) for r in shared_text_groups(df).collect()}
+    assert got == {a: (0, n) for a in range(n)}
+
+
 def test_posting_sessions_against_sorted_scan(spark, medium):
     rows = duckdb_rows(medium, "SELECT doc FROM raw_ads")
     first = {}
