@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,23 +36,24 @@ def build_session(master: str | None = None, app_name: str = "estatelake", shuff
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``.
+    """The folder for durable scratch that the driver and all executors see.
 
-    When the session names none (local runs and tests) a fresh local folder is
-    made and registered, so later calls in this session reuse it.
+    It is the one that ``spark.checkpoint.dir`` names.  Where a local session names none, a fresh
+    temporary folder is registered; on a cluster that folder would not be shared, so the setting is required.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = jdir.get() if jdir.isDefined() else None
-    if not current:
-        current = tempfile.mkdtemp(prefix="estatelake-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        named = tempfile.mkdtemp(prefix="estatelake-")
+    context.setCheckpointDir(named)
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
-    path = os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
