@@ -11,16 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm import tables
+from estatelake.llm.numbering import with_slot
 
 SHARDS = 16
 SHARDS_PER_RACK = 4
 RACKS_PER_REGION = 2
-# Rows that one window of slot numbers sorts, about.
-ROWS_PER_BUCKET = 10_000
 
 
 @dataclass(frozen=True)
@@ -77,24 +76,6 @@ def with_shard(rows: DataFrame, key: str, shards: Sequence[Shard], out: str) ->
             .withColumn(out, _descend(k, F.col("_rack"), leaves).cast("int")).drop("_region", "_rack"))
 
 
-def with_slot(rows: DataFrame, place: str, order: Sequence[str], out: str, buckets: int) -> DataFrame:
-    """``rows`` numbered from 0 without gaps within each ``place``.
-
-    Rows are dealt into hash buckets, numbered there, and moved up by the sizes of the buckets before.
-    """
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    sizes = dealt.groupBy(place, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(_window([place], ["_bucket"]).rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select(place, "_bucket", F.coalesce(before, F.lit(0)).alias("_start"))
-    within = F.row_number().over(_window([place, "_bucket"], order))
-    return (dealt.withColumn("_row", within).join(starts, [place, "_bucket"])
-            .select(*rows.columns, (F.col("_start") + F.col("_row") - 1).alias(out)))
-
-
-def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order)
-
-
 def shard_documents(docs: DataFrame, shards: Sequence[Shard], grown: Sequence[Shard] | None = None) -> DataFrame:
     """One row per document: ``doc_id, text, size, text_crc32, shard, slot, grown_shard``.
 
@@ -108,8 +89,7 @@ def shard_documents(docs: DataFrame, shards: Sequence[Shard], grown: Sequence[Sh
     placed = with_shard(rows, "doc_id", shards, "shard")
     placed = with_shard(placed, "doc_id", grown, "grown_shard") if grown else placed.withColumn(
         "grown_shard", F.lit(None).cast("int"))
-    buckets = max(64, docs.count() // (ROWS_PER_BUCKET * len(shards)))
-    return with_slot(placed, "shard", ["doc_id", "text_crc32", "size"], "slot", buckets)
+    return with_slot(placed, "shard", ["doc_id", "text_crc32", "size"], "slot", docs.count())
 
 
 def shards_by_key(spark: SparkSession, folder: str) -> DataFrame:
