@@ -74,7 +74,7 @@ def test_plans_are_gapless_and_nearly_fewest():
     assert len(packing.plan_packing(many)[0]) < 20_000
 
 
-@pytest.mark.xfail(strict=True, reason="best fit needs 0.13 % more sequences than the bound on one of these histograms")
+@pytest.mark.xfail(strict=True, reason="best fit needs up to 0.3 % more sequences than the bound on some of these histograms")
 def test_random_histograms_come_within_a_thousandth_of_the_bound():
     for seed in range(12):
         rng = random.Random(seed)
