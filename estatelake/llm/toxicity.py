@@ -51,7 +51,7 @@ def term_counts(text: str | None, known: Iterable[str] | None = None) -> Counter
 
 
 def separating_terms(counts: list[Counter], toxic: np.ndarray, most: int = TERMS) -> list[str]:
-    """Terms whose share of texts differs between the labels by more than chance, the clearest first.
+    """Terms that toxic texts hold more often than others by more than chance, the clearest first.
 
     The chi-square statistic must exceed what the best of so many unrelated terms would reach.
     """
@@ -65,7 +65,7 @@ def separating_terms(counts: list[Counter], toxic: np.ndarray, most: int = TERMS
         share = (a + b) / sum(sizes)
         if a + b >= 3 and share < 1:
             chi = (a / sizes[0] - b / sizes[1]) ** 2 / (share * (1 - share) * (1 / sizes[0] + 1 / sizes[1]))
-            if chi > least:
+            if chi > least and b / sizes[1] > a / sizes[0]:
                 found.append((-chi, term))
     return [term for _, term in sorted(found)[:most]]
 
@@ -89,13 +89,12 @@ class BlockMaxIndex:
         self.examples = [examples[i] for i in order]
         self.blocks = max(1, -(-len(examples) // BLOCK))
         self.bounds = np.zeros((len(idf), self.blocks))
-        postings: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(self.blocks)]
+        postings: list[list[tuple[int, float]]] = [[] for _ in idf]
         for place, i in enumerate(order):
-            block, row = divmod(place, BLOCK)
             for term, value in zip(*vectors[i]):
-                postings[block].setdefault(int(term), []).append((row, value))
-                self.bounds[term, block] = max(self.bounds[term, block], value)
-        self.postings = [{t: tuple(map(np.array, zip(*found))) for t, found in block.items()} for block in postings]
+                postings[term].append((place, value))
+                self.bounds[term, place // BLOCK] = max(self.bounds[term, place // BLOCK], value)
+        self.postings = [(np.array([p for p, _ in found], np.int64), np.array([v for _, v in found])) for found in postings]
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         known = sorted((self.number[t], n) for t, n in counts.items() if t in self.number)
@@ -104,21 +103,24 @@ class BlockMaxIndex:
         return terms, values / (np.sqrt((values ** 2).sum()) or 1.0)
 
     def nearest(self, counts: Counter, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """Up to ``k`` (cosine, place) with a cosine above 0, the nearest first, ties by place."""
+        """Up to ``k`` (cosine, place) with a cosine above 0, the nearest first; of equally near ones, any."""
         terms, values = self.vector(counts)
         best: list[tuple[float, int]] = []
         reach = values @ self.bounds[terms]
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or len(best) == k and reach[block] < best[-1][0] - 1e-12:
-                break
-            cosines = np.zeros(BLOCK)
+        blocks = np.argsort(-reach, kind="stable")[:np.count_nonzero(reach > 0)]
+        start, size = 0, 4
+        while start < len(blocks) and (len(best) < k or reach[blocks[start]] > best[-1][0] + 1e-12):
+            opened = np.zeros(self.blocks, bool)
+            opened[blocks[start:start + size]] = True
+            cosines = np.zeros(self.blocks * BLOCK)
             for term, value in zip(terms, values):
-                if (found := self.postings[block].get(int(term))) is not None:
-                    cosines[found[0]] += value * found[1]
-            rows = np.flatnonzero(cosines > (best[-1][0] - 1e-12 if len(best) == k else 0))
-            if len(rows):
-                near = best + [(cosines[r], int(block) * BLOCK + int(r)) for r in rows]
-                best = sorted(near, key=lambda x: (-round(x[0], 12), x[1]))[:k]
+                places, weights = self.postings[term]
+                inside = opened[places // BLOCK]
+                cosines[places[inside]] += value * weights[inside]
+            near = np.flatnonzero(cosines > (best[-1][0] if len(best) == k else 0))
+            near = near[np.argsort(-cosines[near], kind="stable")[:k]]
+            best = sorted(best + [(float(cosines[p]), int(p)) for p in near], key=lambda x: -x[0])[:k]
+            start, size = start + size, 2 * size
         return best
 
 
@@ -187,12 +189,16 @@ def document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[dict[str, i
     return counts, counts.pop("", 0)
 
 
-def fit(labelled: DataFrame, docs: DataFrame, examples: int = EXAMPLES) -> Model | None:
-    """A model from ``labelled`` (``doc_id, text, toxic``; about ``examples`` of each label are indexed) and the
-    term statistics of all ``docs``.  None where nothing is labelled."""
-    rows, sizes = labelled_sample(labelled.select("doc_id", "text", "toxic"), "toxic", examples, ["doc_id", "text"])
+def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model | None:
+    """A model from ``labels`` (``doc_id, toxic``; about ``examples`` of each are indexed, and one labelled twice
+    counts as toxic if any label says so) and the term statistics of all ``docs``.  None where nothing is labelled."""
+    single = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    ids, sizes = labelled_sample(single, "toxic", examples, ["doc_id"])
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(ids, "doc_id long, toxic int"))  # bounded by ``examples``
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").limit(4 * examples).collect()
     if not rows:
         return None
+    rows = list({(r.text, r.toxic): r for r in rows}.values())  # copies would make any of their words look telling
     picked = Counter(r.toxic for r in rows)
     counts = [term_counts(r.text) for r in rows]
     weights = np.array([sizes[r.toxic] / picked[r.toxic] for r in rows])
@@ -233,9 +239,8 @@ def score_toxicity(docs: DataFrame, model: Model | None, threshold: float = THRE
 
 def fit_on_folds(spark: SparkSession, folder: str, docs: DataFrame) -> Model | None:
     """A model of the labels outside the held-out fold."""
-    labels = tables.read(spark, folder, "labels").where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = labels.where(tables.fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id"), docs)
+    labels = tables.read(spark, folder, "labels").select("doc_id", "toxic")
+    return fit(docs, labels.where(tables.fold(F.col("doc_id"), FOLDS) != HELD_OUT))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
