@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,6 +238,20 @@ def score_toxicity(docs: DataFrame, model: Model | None, threshold: float = THRE
     return docs.select("doc_id", "text").mapInPandas(score, SCORES)
 
 
+def without_toxic(docs: DataFrame, model: Model | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, all columns kept, whose score stays under the threshold."""
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = shipped.value
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            yield batch.filter(pa.array([fitted is None or fitted.score(term_counts(t, fitted.terms))[0] < threshold
+                                         for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fit_on_folds(spark: SparkSession, folder: str, docs: DataFrame) -> Model | None:
     """A model of the labels outside the held-out fold."""
     labels = tables.read(spark, folder, "labels").select("doc_id", "toxic")
