@@ -37,15 +37,21 @@ def plain(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode().split())
 
 
-def edit_distance_within(item: bytes, text: bytes) -> int:
-    """The fewest edits that turn ``item`` into some part of ``text``: one machine word of the item's bits a step."""
+def edit_distance_within(item: bytes, text: bytes, most: int | None = None) -> int:
+    """The fewest edits that turn ``item`` into some part of ``text``; all of the item's bits advance at once.
+
+    Once more than ``most`` edits are certain, some number above ``most`` is returned.
+    """
     masks: dict[int, int] = {}
     for i, c in enumerate(item):
         masks[c] = masks.get(c, 0) | 1 << i
     full, last = (1 << len(item)) - 1, 1 << len(item) - 1
     more, less, now = full, 0, len(item)
     best = now
-    for c in text:
+    most = len(item) if most is None else most
+    for left, c in zip(range(len(text), 0, -1), text):
+        if now - left > most and best > most:  # each step takes off one at most
+            break
         equal = masks.get(c, 0)
         across = (((equal & more) + more) ^ more) | equal | less
         up, down = less | (full & ~(across | more)), more & across
@@ -156,6 +162,7 @@ def _checked(items: Items, part: list[tuple[int, bytes, np.ndarray]]) -> Iterato
     place = np.repeat(np.arange(len(part)), [w.shape[1] for *_, w in part])
     owner, starts = np.concatenate([w for *_, w in part], axis=1)
     best: dict[tuple[int, int], tuple[int, int]] = {}
+    known: dict[tuple[int, bytes], int] = {}  # texts that repeat themselves show the same windows again and again
     for i in range(0, len(owner), _WINDOWS):
         rows = slice(i, i + _WINDOWS)
         alike = _alike(items, data, owner[rows], starts[rows] + first[place[rows]])
@@ -164,7 +171,9 @@ def _checked(items: Items, part: list[tuple[int, bytes, np.ndarray]]) -> Iterato
             if best.get(key, (0, 1))[1]:  # not yet found without any edit
                 slack = int(EDITS * items.sizes[item])
                 text = part[key[0]][1][max(0, start - slack):start + int(items.sizes[item]) + slack]
-                edits = edit_distance_within(items.texts[item], text)
+                if (item, text) not in known:
+                    known[item, text] = edit_distance_within(items.texts[item], text, slack)
+                edits = known[item, text]
                 if edits <= slack and (key not in best or edits < best[key][1]):
                     best[key] = (start, edits)
     for (where, item), (start, edits) in best.items():
