@@ -166,11 +166,14 @@ def _checked(items: Items, part: list[tuple[int, bytes, np.ndarray]]) -> Iterato
     for i in range(0, len(owner), _WINDOWS):
         rows = slice(i, i + _WINDOWS)
         alike = _alike(items, data, owner[rows], starts[rows] + first[place[rows]])
+        last = (-1, -1), 0
         for row in i + np.flatnonzero(alike):
             item, start, key = int(owner[row]), int(starts[row]), (int(place[row]), int(owner[row]))
-            if best.get(key, (0, 1))[1]:  # not yet found without any edit
-                slack = int(EDITS * items.sizes[item])
-                text = part[key[0]][1][max(0, start - slack):start + int(items.sizes[item]) + slack]
+            slack = int(EDITS * items.sizes[item])
+            # What is checked is long enough for the windows that start shortly after.
+            if best.get(key, (0, 1))[1] and not (key == last[0] and start - last[1] <= slack // 2):
+                last = key, start
+                text = part[key[0]][1][max(0, start - slack):start + int(items.sizes[item]) + slack + slack // 2]
                 if (item, text) not in known:
                     known[item, text] = edit_distance_within(items.texts[item], text, slack)
                 edits = known[item, text]
