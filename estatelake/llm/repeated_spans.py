@@ -1,11 +1,13 @@
 """Long passages that occur again, removed from all places but the first.
 
 Every run of 20 words is an edge of a de Bruijn graph, from its first 19 words to its
-last 19.  Only edges that may repeat are built: two equal runs share the shorter run
-with the least hash in them, and a Bloom filter knows which of those occur twice.
-Repeated edges that always follow each other compact into paths, so that documents
-learn where paths begin and end instead of every edge.  The coordinates of an edge's
-first occurrence tell the source from its copies.
+last 19.  Neighbouring edges that share an anchor, the run of 8 words with the least hash
+in them, travel together as one stretch.  Only stretches whose anchor may repeat are built;
+a Bloom filter knows which anchors occur twice.  Repeated stretches that always follow
+each other compact into paths, so that documents learn where paths begin and end.  Where
+texts part ways their stretches differ but may share edges, so the first occurrence of
+every stretch is taken apart and its edges go through the same compaction.  The coordinates
+of a first occurrence tell the source from its copies.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm import tables
-from estatelake.llm.shingles import run_hashes, word_hashes
+from estatelake.llm.shingles import mixed, run_hashes, word_hashes
 from estatelake.session import shared_dir
 
 WORDS, ANCHOR = 20, 8
@@ -70,8 +72,12 @@ def repeated_anchors(docs: DataFrame, cells: int) -> np.ndarray:
     return out
 
 
-def edges(rows: DataFrame, seen: np.ndarray) -> DataFrame:
-    """``edge, before, doc_id, row, at`` for runs that may repeat; ``before`` is the edge one word earlier, or 0."""
+def stretches(rows: DataFrame, seen: np.ndarray) -> DataFrame:
+    """``edge, before, doc_id, row, at, edges`` for stretches that may repeat.
+
+    ``edge`` names the stretch by its words, ``before`` is the stretch next to it on the left, or 0, and ``edges``
+    are the runs of 20 words in it.
+    """
     shipped = rows.sparkSession.sparkContext.broadcast(seen)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,33 +86,49 @@ def edges(rows: DataFrame, seen: np.ndarray) -> DataFrame:
             for doc_id, row, text in zip(batch["doc_id"].astype("Int64"), batch["row"], batch["text"]):
                 words, _ = word_hashes((text or "").encode())
                 places = _anchors(words)
-                cells = (run_hashes(words, ANCHOR)[places] % np.uint64(8 * len(bits))).astype(np.int64)
+                starts = np.flatnonzero(np.diff(places, prepend=-1))
+                cells = (run_hashes(words, ANCHOR)[places[starts]] % np.uint64(8 * len(bits))).astype(np.int64)
                 maybe = bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
                 if maybe.any():
-                    found = run_hashes(words, WORDS).view(np.int64)
-                    before = np.concatenate([[0], np.where(maybe[:-1], found[:-1], 0)])
-                    at = np.flatnonzero(maybe)
-                    yield pd.DataFrame({"edge": found[at], "before": before[at], "row": row, "at": at}).assign(
-                        doc_id=pd.array([doc_id] * len(at), "Int64"))
+                    runs, ends = run_hashes(words, WORDS), np.append(starts[1:], len(places))
+                    # The first and the last run overlap, so together they hold every word of the stretch.
+                    names = mixed(runs[starts] ^ mixed(runs[ends - 1] + (ends - starts).astype(np.uint64))).view(np.int64)
+                    before = np.concatenate([[0], np.where(maybe[:-1], names[:-1], 0)])
+                    runs, chosen = runs.view(np.int64), np.flatnonzero(maybe)
+                    yield pd.DataFrame({"edge": names[chosen], "before": before[chosen], "row": row, "at": starts[chosen],
+                                        "edges": [runs[starts[i]:ends[i]] for i in chosen]}).assign(
+                        doc_id=pd.array([doc_id] * len(chosen), "Int64"))
+
+    return rows.mapInPandas(emit, "edge long, before long, doc_id long, row long, at int, edges array<long>")
+
 
-    return rows.mapInPandas(emit, "edge long, before long, doc_id long, row long, at int")
+def occurrences(found: DataFrame, *more: str) -> DataFrame:
+    """``edge, n, first, low, high``: how often an edge occurs, where first, and the range of the edges before it."""
+    # The second key keeps later joins on the edge free to split an edge that is very common.
+    return found.groupBy("edge", F.pmod("edge", F.lit(2)).alias("_odd")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "row", *more)).alias("first"),
+        F.min("before").alias("low"), F.max("before").alias("high")).drop("_odd")
 
 
-def path_ends(found: DataFrame) -> DataFrame:
+def path_ends(every: DataFrame) -> DataFrame:
     """``edge, first, head, tail`` of the repeated edges at which a path begins or ends."""
-    every = found.groupBy("edge", F.pmod("edge", F.lit(2)).alias("_odd")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "row")).alias("first"),
-        F.min("before").alias("low"), F.max("before").alias("high")).where("n > 1").drop("_odd").checkpoint()
     # An edge goes on with the path of the one before it if neither ever occurs without the other.
     only = every.where("low = high AND low <> 0").select(F.col("edge").alias("next"), F.col("low").alias("edge"), F.col("n").alias("m"))
     inner = every.select("edge", "n").join(only, "edge").where("n = m").select("edge", "next").checkpoint()
-    marked = (every.select("edge", "first")
+    marked = (every.select("edge", F.struct("first.doc_id", "first.at", "first.row").alias("first"))
               .join(inner.select(F.col("next").alias("edge"), F.lit(False).alias("head")), "edge", "left")
               .join(inner.select("edge", F.lit(False).alias("tail")), "edge", "left"))
     return marked.select("edge", "first", F.coalesce("head", F.lit(True)).alias("head"),
                          F.coalesce("tail", F.lit(True)).alias("tail")).where("head OR tail")
 
 
+def path_marks(found: DataFrame, every: DataFrame, level: int) -> DataFrame:
+    """``row, mark``: where the paths of repeated edges begin and end in each text, and whether they are copies."""
+    copy = (F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at"))
+    return found.select("edge", "row", "at", "size").join(path_ends(every), "edge").select(
+        "row", F.struct(F.lit(level).alias("level"), "at", "size", "head", "tail", copy.alias("copy")).alias("mark"))
+
+
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text, n_words, n_removed`` for every row: the words left, joined by one space.
 
@@ -118,11 +140,16 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0  # about an anchor in 40 bytes
     cells = 1 << max(15, min(MAX_CELLS, size // 2 + 1).bit_length() - 1)
-    found = edges(rows, repeated_anchors(docs, cells))
-    ends = found.select("edge", "row", "at").join(path_ends(found), "edge")
-    copy = (F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at"))
-    mark = F.struct("at", "head", "tail", copy.alias("copy"))
-    marks = ends.groupBy("row").agg(F.array_sort(F.collect_set(mark)).alias("marks"))  # no more than words in a text
+    long = stretches(rows, repeated_anchors(docs, cells))
+    every = occurrences(long, "edges").checkpoint()
+    # An edge's first occurrence lies in the first occurrence of its stretch, so the others needn't be taken apart.
+    runs = every.select("first.doc_id", "first.row", F.col("first.at").alias("start"), F.col("first.edges").alias("edges"),
+                        F.posexplode("first.edges").alias("i", "edge"))
+    single = runs.select("edge", F.when(F.col("i") > 0, F.get("edges", F.col("i") - 1)).otherwise(0).alias("before"), "doc_id",
+                         "row", (F.col("start") + F.col("i")).alias("at"), F.lit(1).alias("size"))
+    marks = path_marks(long.withColumn("size", F.size("edges")), every.where("n > 1"), 0).union(
+        path_marks(single, occurrences(single).where("n > 1").checkpoint(), 1))
+    marks = marks.groupBy("row").agg(F.array_sort(F.collect_set("mark")).alias("marks"))  # no more than words in a text
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,7 +163,7 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
                         start, copied = m["at"], m["copy"]
                     if m["tail"] and copied:
                         change[start] += 1
-                        change[m["at"] + WORDS] -= 1
+                        change[m["at"] + m["size"] - 1 + WORDS] -= 1
                 left = [w for w, covered in zip(words, np.cumsum(change)) if not covered]
                 out.append((" ".join(left), len(words), len(words) - len(left)))
             done = pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
