@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ WORDS, ANCHOR = 20, 8
 # The largest filter, in bits; a fuller one lets more edges through and changes no result.
 MAX_CELLS = 1 << 29
 _BLOCK_BITS = 1 << 15
+# Runs that a task gathers before it passes them on, about.
+_PART = 1 << 19
 
 
 def _anchors(words: np.ndarray) -> np.ndarray:
@@ -80,26 +83,42 @@ def stretches(rows: DataFrame, seen: np.ndarray) -> DataFrame:
     """
     shipped = rows.sparkSession.sparkContext.broadcast(seen)
 
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = shipped.value
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, found, size = shipped.value, [], 0
         for batch in batches:
-            for doc_id, row, text in zip(batch["doc_id"].astype("Int64"), batch["row"], batch["text"]):
+            for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
                 words, _ = word_hashes((text or "").encode())
                 places = _anchors(words)
                 starts = np.flatnonzero(np.diff(places, prepend=-1))
                 cells = (run_hashes(words, ANCHOR)[places[starts]] % np.uint64(8 * len(bits))).astype(np.int64)
                 maybe = bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
                 if maybe.any():
-                    runs, ends = run_hashes(words, WORDS), np.append(starts[1:], len(places))
+                    runs, sizes = run_hashes(words, WORDS), np.diff(starts, append=len(places))
                     # The first and the last run overlap, so together they hold every word of the stretch.
-                    names = mixed(runs[starts] ^ mixed(runs[ends - 1] + (ends - starts).astype(np.uint64))).view(np.int64)
+                    names = mixed(runs[starts] ^ mixed(runs[starts + sizes - 1] + sizes.astype(np.uint64))).view(np.int64)
                     before = np.concatenate([[0], np.where(maybe[:-1], names[:-1], 0)])
-                    runs, chosen = runs.view(np.int64), np.flatnonzero(maybe)
-                    yield pd.DataFrame({"edge": names[chosen], "before": before[chosen], "row": row, "at": starts[chosen],
-                                        "edges": [runs[starts[i]:ends[i]] for i in chosen]}).assign(
-                        doc_id=pd.array([doc_id] * len(chosen), "Int64"))
-
-    return rows.mapInPandas(emit, "edge long, before long, doc_id long, row long, at int, edges array<long>")
+                    found.append((doc_id, row, names[maybe], before[maybe], starts[maybe], sizes[maybe],
+                                  runs.view(np.int64)[np.repeat(maybe, sizes)]))
+                    size += len(runs)
+                if size > _PART:
+                    yield _stretch_batch(found)
+                    found, size = [], 0
+        if found:
+            yield _stretch_batch(found)
+
+    return rows.select("doc_id", "row", "text").mapInArrow(
+        emit, "edge long, before long, doc_id long, row long, at int, edges array<long>")
+
+
+def _stretch_batch(found: list[tuple]) -> pa.RecordBatch:
+    ids, rows, *columns = zip(*found)
+    counts = [len(c) for c in columns[0]]
+    names, before, starts, sizes, runs = map(np.concatenate, columns)
+    text = pa.array(np.repeat(np.arange(len(ids)), counts))
+    edges = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(runs))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names), pa.array(before), pa.array(ids, pa.int64()).take(text), pa.array(rows, pa.int64()).take(text),
+         pa.array(starts, pa.int32()), edges], ["edge", "before", "doc_id", "row", "at", "edges"])
 
 
 def occurrences(found: DataFrame, *more: str) -> DataFrame:
