@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, Tokenizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.codes import subtype_code
@@ -79,6 +79,22 @@ def price_per_m2_model(clean: DataFrame, cutoff: str = "2024-10-01") -> tuple[Pl
     return model, model.predict(test)
 
 
+def _finite(number: Column) -> Column:
+    """The number as a double; 0 where it is NULL, NaN or infinite."""
+    value = number.cast("double")
+    return F.when(F.abs(value) < float("inf"), value).otherwise(0.0)
+
+
+def likeliest_subtype(kind: Column, probabilities: Column) -> Column:
+    """The likeliest of the kind's own codes (ties: smallest), as a struct ``p, less`` with ``less`` the negated code."""
+    best = None
+    for k, labels in SUBTYPE_LABELS.items():
+        codes = [F.struct(F.coalesce(F.get(probabilities, F.lit(c)), F.lit(0.0)).alias("p"), F.lit(-c).alias("less"))
+                 for c in labels]
+        best = (best if best is not None else F).when(kind == k, F.array_max(F.array(*codes)))
+    return best
+
+
 def subtype_rows(raw: DataFrame) -> DataFrame:
     """Raw documents with their kind's subtype code (NULL when missing or outside the kind's codes)."""
     fields = [(c, "int") for c in sorted(set(SUBTYPE_COLUMN.values()))] + [
@@ -95,10 +111,10 @@ def subtype_rows(raw: DataFrame) -> DataFrame:
         "doc_id", "deal", "kind",
         F.when(valid, code).alias("subtype"),
         F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("body", F.lit(""))).alias("text"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+        *[_finite(F.col(c)).alias(c)
           for c in ("size", "price_million_per_m2", "rooms", "toilets", "floors", "width", "length")],
         F.coalesce(F.col("area").cast("string"), F.lit("none")).alias("area"),
-    ).where(~F.isnan("size") & ~F.isnan("price_million_per_m2"))
+    )
 
 
 def subtype_pipeline() -> Pipeline:
@@ -129,10 +145,9 @@ def subtype_imputation(raw: DataFrame, holdout: float = 0.2, seed: int = 11) ->
                            .otherwise("train"))
     train = rows.where(F.col("split") == "train").withColumn("label", F.col("subtype").cast("double"))
     model = subtype_pipeline().fit(train)
-    scored = model.transform(rows)
-    return scored.select(
-        "doc_id", "deal", "kind", "subtype", F.col("prediction").cast("int").alias("predicted_subtype"),
-        F.array_max(vector_to_array("probability")).alias("probability"), "split")
+    scored = model.transform(rows).withColumn("_best", likeliest_subtype(F.col("kind"), vector_to_array("probability")))
+    return scored.select("doc_id", "deal", "kind", "subtype", (-F.col("_best.less")).alias("predicted_subtype"),
+                         F.col("_best.p").alias("probability"), "split")
 
 
 def location_clusters(clean: DataFrame, k: int = 40, seed: int = 5) -> DataFrame:

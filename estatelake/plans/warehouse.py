@@ -1,10 +1,10 @@
 """Incremental warehouse loads.
 
 ``refresh_fact`` computes fact rows for the days after the last loaded day,
-gated on the slowest clean feed.  ``run_refresh`` writes them: the fact is
-partitioned by ``date_key`` and the loaded days are replaced in one dynamic
-partition overwrite, so a retry after a failure gives the same fact; progress
-is recorded only after that write succeeds.  ``nightly_load`` cleans new raw
+gated on the slowest clean feed.  ``run_refresh`` writes those of every day that
+gained listings since it was loaded: the fact is partitioned by ``date_key`` and
+these days are replaced in one dynamic partition overwrite, so a retry after a
+failure gives the same fact; progress is recorded only after that write succeeds.  ``nightly_load`` cleans new raw
 ads into the store and rebuilds the fact over the enlarged store.
 """
 
@@ -27,6 +27,7 @@ from estatelake.specs import FLOOR_DAY
 
 FACT_DIR = "real_estate_fact"
 PROGRESS_DIR = "_loaded_through"
+LOADED_DAYS_DIR = "_loaded_days"
 
 
 def complete_through(clean: DataFrame) -> dt.date:
@@ -35,16 +36,28 @@ def complete_through(clean: DataFrame) -> dt.date:
 
 
 def refresh_fact(clean: DataFrame, category_info: DataFrame, region_dim: DataFrame,
-                 loaded_through: str | dt.date = FLOOR_DAY) -> DataFrame:
-    """Fact rows for the days after ``loaded_through``; empty unless every feed is past it."""
+                 loaded_through: str | dt.date = FLOOR_DAY, days: DataFrame | None = None) -> DataFrame:
+    """Fact rows for the days after ``loaded_through``; empty unless every feed is past it.
+
+    With ``days`` (a column ``day``), fact rows for exactly those days, however far the feeds are.
+    """
+    day = day_of_text(F.col("date"))
+    if days is not None:
+        return daily_fact(clean.join(days.select(F.col("day").alias("_day")), day == F.col("_day"), "left_semi"),
+                          category_info, region_dim)
     since = dt.date.fromisoformat(str(loaded_through))
-    recent = clean.where(day_of_text(F.col("date")) > F.lit(since))
-    fact = daily_fact(recent, category_info, region_dim)
+    fact = daily_fact(clean.where(day > F.lit(since)), category_info, region_dim)
     if complete_through(clean) <= since:
         return fact.limit(0)
     return fact
 
 
+def listings_per_day(clean: DataFrame) -> DataFrame:
+    """``day, listings`` of the clean store, one row per day after the floor day."""
+    days = clean.groupBy(day_of_text(F.col("date")).alias("day")).agg(F.count(F.lit(1)).alias("listings"))
+    return days.where(F.col("day") > F.lit(dt.date.fromisoformat(FLOOR_DAY)))
+
+
 def check_fact(fact: DataFrame, category_info: DataFrame, region_dim: DataFrame, clean: DataFrame) -> DataFrame:
     """Repeated fact keys and keys without a dimension row (empty when the fact is sound)."""
     dims = {
@@ -58,31 +71,34 @@ def check_fact(fact: DataFrame, category_info: DataFrame, region_dim: DataFrame,
 
 def run_refresh(spark: SparkSession, clean: DataFrame, category_info: DataFrame, region_dim: DataFrame,
                 warehouse_dir: str) -> dict:
-    """Load the days after the recorded ``loaded_through`` and advance it.
+    """Load every day that gained listings since it was last loaded, and record how far the feeds are complete.
 
-    Returns a report with the previous and new ``loaded_through`` (the day all
-    feeds are complete through) and the number of fact rows written.  Days after
-    that day are written too and recomputed by the next run, so a lagging feed's
-    late rows are not lost.
+    Returns a report with the previous and new ``loaded_through`` (the day all feeds are complete through) and the
+    number of fact rows written.  Late listings of a loaded day are found by that day's number of listings.
     """
     progress = stores.read_marker(spark, f"{warehouse_dir}/{PROGRESS_DIR}")
     since = progress["loaded_through"] if progress else FLOOR_DAY
     through = complete_through(clean)
     report = {"previous_loaded_through": since, "complete_through": str(through), "rows": 0}
-    if through <= dt.date.fromisoformat(since):
-        report["loaded_through"] = since
-        return report
-    fact = refresh_fact(clean, category_info, region_dim, since).persist()
+    days = listings_per_day(clean).persist()  # a row per day
+    loaded = stores.read_store(spark, f"{warehouse_dir}/{LOADED_DAYS_DIR}") if progress else None
+    gained = days if loaded is None else days.join(loaded, ["day", "listings"], "left_anti")
     try:
-        problems = check_fact(fact, category_info, region_dim, clean).collect()
-        if problems:
-            raise ValueError(f"fact integrity: {[r.asDict() for r in problems]}")
-        stores.replace_partitions(fact, f"{warehouse_dir}/{FACT_DIR}", ["date_key"])
-        report["rows"] = fact.count()
+        if not gained.isEmpty():
+            fact = refresh_fact(clean, category_info, region_dim, since, gained).persist()
+            try:
+                problems = check_fact(fact, category_info, region_dim, clean).collect()
+                if problems:
+                    raise ValueError(f"fact integrity: {[r.asDict() for r in problems]}")
+                stores.replace_partitions(fact, f"{warehouse_dir}/{FACT_DIR}", ["date_key"])
+                report["rows"] = fact.count()
+            finally:
+                fact.unpersist()
+            days.write.mode("overwrite").parquet(f"{warehouse_dir}/{LOADED_DAYS_DIR}")
     finally:
-        fact.unpersist()
-    stores.write_marker(spark, f"{warehouse_dir}/{PROGRESS_DIR}", {"loaded_through": str(through)})
-    report["loaded_through"] = str(through)
+        days.unpersist()
+    report["loaded_through"] = max(since, str(through))
+    stores.write_marker(spark, f"{warehouse_dir}/{PROGRESS_DIR}", {"loaded_through": report["loaded_through"]})
     return report
 
 
@@ -113,18 +129,20 @@ def run_nightly_load(spark: SparkSession, raw: DataFrame, lookups: Mapping[str,
     done = stores.read_marker(spark, f"{out_dir}/_runs/{run_id}")
     if done:
         return done
-    earlier = stores.read_store(spark, batches_dir)
+    earlier = stores.read_batches(spark, batches_dir, clean)
     store = clean
     if earlier is not None:
         store = enlarge_store(clean, earlier.where(F.col("batch_id") != run_id).drop("batch_id"))
     new_rows = clean_all_kinds(raw, lookups, store)
-    stores.replace_partitions(new_rows.withColumn("batch_id", F.lit(run_id)), batches_dir, ["batch_id"])
+    stores.replace_partitions(enlarge_store(clean.limit(0), new_rows).withColumn("batch_id", F.lit(run_id)), batches_dir,
+                              stores.BATCH_PARTITIONS)
     rejects = document_rejects(raw, lookups).withColumn("batch_id", F.lit(run_id))
-    stores.replace_partitions(rejects, f"{out_dir}/quarantine", ["batch_id"])
-    written = stores.read_store(spark, batches_dir)
+    stores.replace_partitions(rejects, f"{out_dir}/quarantine", stores.BATCH_PARTITIONS)
+    written = stores.read_batches(spark, batches_dir, clean)
     full = enlarge_store(clean, written.drop("batch_id")) if written is not None else clean
     fact = daily_fact(full, category_info, region_dim)
     fact.write.mode("overwrite").partitionBy("date_key").parquet(f"{out_dir}/{FACT_DIR}")
-    report = {"run_id": run_id, "clean_rows": spark.read.parquet(batches_dir).where(F.col("batch_id") == run_id).count()}
+    rows = written.where(F.col("batch_id") == run_id).count() if written is not None else 0
+    report = {"run_id": run_id, "clean_rows": rows}
     stores.write_marker(spark, f"{out_dir}/_runs/{run_id}", report)
     return report

@@ -87,5 +87,5 @@ def listing_times(docs: DataFrame) -> DataFrame:
 
 
 def document_keys(doc: Column) -> Column:
-    """Top-level keys of a JSON object text (NULL if it is not an object)."""
-    return F.json_object_keys(doc)
+    """Top-level keys of a JSON object text (NULL if it is not an object); bare NaN values are accepted."""
+    return F.map_keys(F.from_json(doc, "map<string,string>"))

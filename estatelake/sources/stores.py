@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -18,6 +19,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+# Every load writes its own partitions of the clean store and of the quarantine.
+BATCH_PARTITIONS = ["batch_id", "deal", "kind"]
+
+
+def read_batches(spark: SparkSession, path: str, clean: DataFrame) -> DataFrame | None:
+    """The batches that loads added to the clean store, in the layout of ``clean`` with their ``batch_id``."""
+    return read_store(spark, path, StructType([*clean.schema.fields]).add("batch_id", StringType()))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Does a path exist, on whatever file system the cluster uses."""
     jvm = spark.sparkContext._jvm
@@ -26,10 +36,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """A partitioned parquet store, or None when nothing was written yet."""
+def read_store(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A partitioned parquet store, or None when nothing was written yet.
+
+    With a ``schema`` partition values keep their declared types: a batch named 20240101 stays text.
+    """
     if not _exists(spark, path):
         return None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     try:
         return spark.read.parquet(path)
     except Exception as err:  # an existing folder with no data files yet

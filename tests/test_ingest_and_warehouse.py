@@ -158,3 +158,30 @@ def test_clean_load_appends_once(spark, small):
     assert spark.read.parquet(f"{out}/clean_batches").count() == expected
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined == clean_feeds.kind_rejects(raw, look, "house").count()
+
+
+def test_late_listings_of_a_loaded_day_reach_the_fact(spark, medium):
+    out = tempfile.mkdtemp(prefix="warehouse-")
+    clean = read_table(spark, medium, "clean_listings")
+    cat = read_table(spark, medium, "category_info")
+    dim = read_table(spark, medium, "region_dim")
+    day = F.col("date").startswith(str(warehouse.complete_through(clean)))
+    late = day & ~((F.col("deal") == "rent") & (F.col("kind") == "land"))  # the slowest feed keeps its newest day
+    assert clean.where(late).count() and clean.where(day & ~late).count()
+    warehouse.run_refresh(spark, clean.where(~late), cat, dim, out)
+    assert warehouse.run_refresh(spark, clean, cat, dim, out)["rows"] > 0
+    full = daily_fact(clean, cat, dim)
+    fact = spark.read.parquet(f"{out}/{warehouse.FACT_DIR}")
+    assert_same_rows(fact.select(*full.columns).collect(), full.collect())
+
+
+def test_clean_and_nightly_loads_share_a_store(spark, small):
+    out = tempfile.mkdtemp(prefix="loads-")
+    raw, clean, cat, dim = (read_table(spark, small, t) for t in ("raw_ads", "clean_listings", "category_info", "region_dim"))
+    look = _lookups(spark, small)
+    clean_feeds.run_clean_load(spark, raw, look, clean, "house", out, "20240101")
+    warehouse.run_nightly_load(spark, raw, look, clean, cat, dim, out, "night-2")
+    clean_feeds.run_clean_load(spark, raw, look, clean, "land", out, "0003")
+    written = warehouse.stores.read_batches(spark, f"{out}/clean_batches", clean)
+    assert {r.batch_id for r in written.select("batch_id").distinct().collect()} == {"20240101", "night-2"}
+    assert written.count() == clean_feeds.clean_all_kinds(raw, look, clean).count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from estatelake import jobs
 from estatelake.operators import models
+from estatelake.specs import SUBTYPE_LABELS
 
 
 def test_price_model_beats_kind_median(spark, medium):
@@ -38,6 +39,8 @@ def test_subtype_model_predicts_valid_codes(spark, medium):
     rows = out.collect()
     assert {r["split"] for r in rows} >= {"train", "holdout", "missing"}
     assert all(1 <= r["predicted_subtype"] <= 6 for r in rows)
+    assert all(r["predicted_subtype"] in SUBTYPE_LABELS[r["kind"]] for r in rows)
+    assert len(rows) == spark.read.parquet(f"{medium}/raw_ads.parquet").count()
     hold = [r for r in rows if r["split"] == "holdout"]
     acc = sum(r["predicted_subtype"] == r["subtype"] for r in hold) / len(hold)
     # The alternative it replaces: each feed's most frequent code among the training rows.

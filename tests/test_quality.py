@@ -39,3 +39,10 @@ CASES = [
 def test_matches_sql(spark, request, scale, name, sql):
     base = request.getfixturevalue(scale)
     assert_same_rows(getattr(jobs, name)(spark, base).collect(), duckdb_rows(base, sql))
+
+
+def test_documents_with_bare_nan_count_in_the_drift_report(spark):
+    # Invented documents: a bare NaN is what the listing API sends for an unknown size.
+    rows = [(1, "house", '{"ad_id": 1, "size": NaN, "extra": 2}'), (2, "house", '{"extra": "x"}'), (3, "house", "[1]")]
+    found = quality.schema_drift_report(spark.createDataFrame(rows, "doc_id long, kind string, doc string")).collect()
+    assert [tuple(r) for r in found] == [("house", "extra", 2, 1)]
