@@ -20,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import tables
+from estatelake.llm import bits, tables
 from estatelake.llm.shingles import mixed, run_hashes, word_hashes
 from estatelake.session import shared_dir
 
 WORDS, ANCHOR = 20, 8
 # The largest filter, in bits; a fuller one lets more edges through and changes no result.
 MAX_CELLS = 1 << 29
-_BLOCK_BITS = 1 << 15
 # Runs that a task gathers before it passes them on, about.
 _PART = 1 << 19
 
@@ -66,13 +65,7 @@ def anchor_cells(docs: DataFrame, cells: int) -> DataFrame:
 def repeated_anchors(docs: DataFrame, cells: int) -> np.ndarray:
     """The filter as bytes: a bit for each cell hit more than once."""
     hits = anchor_cells(docs, cells).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = hits.groupBy(F.bitmap_bucket_number(F.col("cell") + 1).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("cell") + 1)).alias("bits"))
-    out = np.zeros(cells // 8, np.uint8)
-    for row in blocks.toLocalIterator():  # MAX_CELLS bits at most
-        start = (row.block - 1) * _BLOCK_BITS // 8
-        out[start:start + _BLOCK_BITS // 8] = np.frombuffer(bytes(row.bits), np.uint8)
-    return out
+    return bits.gathered(hits, cells)
 
 
 def stretches(rows: DataFrame, seen: np.ndarray) -> DataFrame:
@@ -84,14 +77,14 @@ def stretches(rows: DataFrame, seen: np.ndarray) -> DataFrame:
     shipped = rows.sparkSession.sparkContext.broadcast(seen)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, found, size = shipped.value, [], 0
+        seen, found, size = shipped.value, [], 0
         for batch in batches:
             for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
                 words, _ = word_hashes((text or "").encode())
                 places = _anchors(words)
                 starts = np.flatnonzero(np.diff(places, prepend=-1))
-                cells = (run_hashes(words, ANCHOR)[places[starts]] % np.uint64(8 * len(bits))).astype(np.int64)
-                maybe = bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
+                cells = (run_hashes(words, ANCHOR)[places[starts]] % np.uint64(8 * len(seen))).astype(np.int64)
+                maybe = bits.holds(seen, cells)
                 if maybe.any():
                     runs, sizes = run_hashes(words, WORDS), np.diff(starts, append=len(places))
                     # The first and the last run overlap, so together they hold every word of the stretch.
