@@ -58,6 +58,12 @@ def as_bool(text: Column) -> Column:
     return F.lower(F.trim(text)).try_cast("boolean")
 
 
-def is_bad_number(text: Column) -> Column:
-    """True when the value is text that is not a number (null and numbers are fine)."""
-    return text.isNotNull() & ~is_special_number(text) & ~text.rlike(DECIMAL_PATTERN)
+def is_bad_number(text: Column, name: str, doc: Column) -> Column:
+    """True when field ``name`` of ``doc``, read as ``text``, is a JSON string that is not a number.
+
+    JSON numbers, booleans, arrays, objects and null are not text.
+    """
+    # Read as text, a boolean or an array looks like a string that spells one; the document tells them apart.
+    unclear = text.isin("true", "false") | text.startswith("[") | text.startswith("{")
+    other = text.isNotNull() & ~is_special_number(text) & ~text.rlike(DECIMAL_PATTERN)
+    return other & (~unclear | doc.rlike(rf'"{name}"\s*:\s*"'))

@@ -130,10 +130,9 @@ def field_fill_rates(raw: DataFrame) -> DataFrame:
 def unparseable_numbers(raw: DataFrame) -> DataFrame:
     """Every number field holding text that is not a decimal or scientific number."""
     parsed = with_field_text(raw.select("doc_id", "deal", "kind", "doc"), NUMBER_FIELDS)
-    pairs = parsed.select("doc_id", *FEED, F.explode(F.array(*[
-        F.struct(F.lit(n).alias("field"), field_text(n).alias("value")) for n in NUMBER_FIELDS])).alias("p"))
-    out = pairs.select("doc_id", *FEED, "p.field", "p.value")
-    return out.where(numbers.is_bad_number(F.col("value")))
+    bad = F.array(*[F.when(numbers.is_bad_number(field_text(n), n, F.col("doc")), F.struct(
+        F.lit(n).alias("field"), field_text(n).alias("value"))) for n in NUMBER_FIELDS])
+    return parsed.select("doc_id", *FEED, F.inline(F.array_compact(bad)))
 
 
 def late_documents(raw: DataFrame, max_delay_hours: float = 48) -> DataFrame:

@@ -50,9 +50,9 @@ def typed_value(text: Column, name: str, typ: str) -> Column:
     return text
 
 
-def bad_number_flag() -> Column:
+def bad_number_flag(doc: Column) -> Column:
     """True when any number field holds text that is not a number."""
-    flags = [numbers.is_bad_number(field_text(n)) for n in NUMBER_FIELDS]
+    flags = [numbers.is_bad_number(field_text(n), n, doc) for n in NUMBER_FIELDS]
     return F.coalesce(F.greatest(*flags), F.lit(False))
 
 
@@ -68,7 +68,7 @@ def conform_documents(docs: DataFrame, fields: Iterable[tuple[str, str]], keep:
     cols = [F.col(c) for c in keep]
     cols += [typed_value(field_text(n), n, t).alias(n) for n, t in fields]
     if with_bad_number:
-        cols.append(bad_number_flag().alias("bad_number"))
+        cols.append(bad_number_flag(F.col("doc")).alias("bad_number"))
     return parsed.select(*cols)
 
 

@@ -15,6 +15,8 @@ from estatelake.functions.codes import deal_of_request, kind_of_category
 # Spark's JSON writer quotes NaN / infinities; put them back as the bare numbers
 # the page carried.
 _QUOTED_SPECIAL = r'(?<=[:\[,])"(NaN|Infinity|-Infinity)"(?=[,}\]])'
+# Strings that spell such a number are marked while the page is parsed, by a character for private use.
+_SPELLED_SPECIAL, _MARK = r'(?<!\\)"(NaN|Infinity|-Infinity)"', "\ue000"
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
@@ -22,14 +24,15 @@ def explode_pages(pages: DataFrame) -> DataFrame:
 
     Bodies without an ``ads`` array, or with an empty one, give no rows.
     """
-    ads = F.from_json(F.col("body"), "ads array<string>").getField("ads")
+    body = F.regexp_replace("body", _SPELLED_SPECIAL, f'"{_MARK}$1"')
+    ads = F.from_json(body, "ads array<string>").getField("ads")
     exploded = pages.select("page_id", "request_type", "category", F.posexplode(ads).alias("pos", "ad"))
     return exploded.select(
         "page_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         "request_type",
         F.col("category").cast("int").alias("category"),
-        F.regexp_replace("ad", _QUOTED_SPECIAL, "$1").alias("ad"),
+        F.regexp_replace(F.regexp_replace("ad", _QUOTED_SPECIAL, "$1"), f'"{_MARK}(NaN|Infinity|-Infinity)"', '"$1"').alias("ad"),
     )
 
 

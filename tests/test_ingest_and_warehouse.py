@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from estatelake import jobs
 from estatelake.operators.facts import daily_fact
 from estatelake.plans import clean_feeds, ingest, warehouse
+from estatelake.sources.pages import explode_pages
 from estatelake.sources.tables import read_table
 from tests.conftest import assert_same_rows, duckdb_rows
 
@@ -30,6 +31,13 @@ def test_explode_pages_keeps_every_element(spark, medium):
         assert json.loads(r["ad"]) == want[(r["page_id"], r["position"])]
 
 
+def test_text_nan_and_number_nan_stay_apart(spark):
+    # An invented page: "NaN" is text in one field and a number in another.
+    ad = '{"size":NaN,"subject":"NaN","list":["NaN",NaN,-Infinity],"body":"say \\"NaN\\", \\"NaN"}'
+    pages = spark.createDataFrame([(1, "s", 1010, f'{{"ads": [{ad}]}}')], "page_id long, request_type string, category int, body string")
+    assert explode_pages(pages).first().ad == ad
+
+
 def test_ingest_matches_python_and_counts_agree(spark, medium):
     marks = {}
     for deal, kind, doc in duckdb_rows(medium, "SELECT deal, kind, doc FROM raw_ads"):

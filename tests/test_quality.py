@@ -46,3 +46,12 @@ def test_documents_with_bare_nan_count_in_the_drift_report(spark):
     rows = [(1, "house", '{"ad_id": 1, "size": NaN, "extra": 2}'), (2, "house", '{"extra": "x"}'), (3, "house", "[1]")]
     found = quality.schema_drift_report(spark.createDataFrame(rows, "doc_id long, kind string, doc string")).collect()
     assert [tuple(r) for r in found] == [("house", "extra", 2, 1)]
+
+
+def test_only_text_counts_as_a_bad_number(spark):
+    # Invented documents with values of every JSON type in number fields.
+    docs = ['{"price": NaN, "size": "NaN", "length": true, "width": [1]}', '{"price": "true", "size": {"a": "x"}, "length": " 1.5 "}',
+            '{"price": null, "size": 1e3, "width": "[1]", "length": ""}']
+    raw = spark.createDataFrame([(i, "sell", "house", d) for i, d in enumerate(docs)], "doc_id long, deal string, kind string, doc string")
+    found = quality.unparseable_numbers(raw).select("doc_id", "field", "value").collect()
+    assert sorted(map(tuple, found)) == [(0, "size", "NaN"), (1, "price", "true"), (2, "length", ""), (2, "width", "[1]")]
