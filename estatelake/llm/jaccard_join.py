@@ -1,11 +1,12 @@
 """Texts that share most of their five-word shingles, joined by MinHash with Bayesian pruning.
 
 Texts with equal shingle sets are one class from the start.  Classes that agree on
-a band of MinHash values share a bucket and are compared with their next few neighbours
-there, in an order that differs from band to band: all with all in a small bucket, and
-closely enough knit in a large one to stay one class.  A comparison reads a few MinHash
-values at a time and is dropped once the posterior probability of reaching the
-threshold is negligible.  What remains is verified with the exact Jaccard index.
+a band of MinHash values share a bucket, where all are compared with all.  In a small
+bucket a comparison reads a few MinHash values at a time and is dropped once the
+posterior probability of reaching the threshold is negligible; what remains is verified
+with the exact Jaccard index.  A large bucket is cut into blocks of shingle sets, and a
+matrix product gives the exact index of all pairs of two blocks.  It returns one row per
+member, not per pair, so a large group of copies doesn't make rows by the square of its size.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ BANDS, BAND_ROWS = 20, 4
 # Values compared at a time, and the posterior probability below which a pair is dropped.
 STEP, TOLERANCE = 16, 1e-4
 _PART = 2048
-# Neighbours compared in a bucket, and members of a bucket that one task orders, about.
-NEIGHBOURS, CROWD = 8, 500
+# Members of a bucket that are compared pair by pair; larger buckets are compared in blocks.
+FEW = 9
+# Shingles in a block, about, and how many a member counts as besides its own.
+BLOCK, MEMBER = 1 << 18, 256
 _SEEDS = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -86,43 +89,105 @@ def survives(a: Column, b: Column, similarity: float = SIMILARITY) -> Column:
     return alive
 
 
-def similar_pairs(docs: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links ``a, b`` between the ids of different shingle sets."""
-    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS)) for i in range(BANDS)])
-    members = classes.where("size > 0").select(F.explode(bands).alias("bucket"), "set_id", "size", "signature")
-    # Large buckets are split by a hash, so that no task holds one whole.
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    salt = F.pmod(F.xxhash64("set_id", "bucket"), F.ceil(F.col("n") / CROWD))
-    met = members.join(crowded, "bucket").withColumn("salt", salt)
-    order = Window.partitionBy("bucket", "salt").orderBy(F.xxhash64("bucket", "set_id"), "set_id")
+def buckets(signature: Column) -> Column:
+    """A bucket for each band of the signature."""
+    return F.array(*[F.xxhash64(F.lit(i), F.slice(signature, i * BAND_ROWS + 1, BAND_ROWS)) for i in range(BANDS)])
+
+
+def similar_sets(docs: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``a, b, links`` by ids of shingle sets: ``a`` and ``b`` belong together, and ``a`` has ``links`` links.
+
+    Every link is counted in one row of each of its ends: where the two meet in the least of the buckets they share.
+    """
+    places = classes.where("size > 0").select(F.explode(buckets(F.col("signature"))).alias("bucket"), "set_id", "size")
+    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("size") + MEMBER).alias("volume"))
+    met = places.join(shared.where("n > 1"), "bucket").join(classes.select("set_id", "signature"), "set_id").checkpoint()
+    order = Window.partitionBy("bucket").orderBy("set_id")
     other = F.struct("set_id", "size", "signature")
-    met = met.withColumn("others", F.array(*[F.lead(other, i).over(order) for i in range(1, NEIGHBOURS + 1)]))
-    met = met.select("set_id", "size", "signature", F.explode("others").alias("o")).where("o IS NOT NULL")
+    few = met.where(F.col("n") <= FEW).withColumn("others", F.array(*[F.lead(other, i).over(order) for i in range(1, FEW)]))
+    few = few.select("bucket", "set_id", "size", "signature", F.explode("others").alias("o")).where("o IS NOT NULL")
     close = (F.least("size", "o.size") >= F.lit(similarity) * F.greatest("size", "o.size")) & survives(
         F.col("signature"), F.col("o.signature"), similarity)
-    pairs = met.where(close).select(F.least("set_id", "o.set_id").alias("a"), F.greatest("set_id", "o.set_id").alias("b"))
-    return verified(pairs.distinct().checkpoint(), docs.select("doc_id", "text"), classes, similarity)
-
+    least = F.array_min(F.array_intersect(buckets(F.col("signature")), buckets(F.col("o.signature"))))
+    pairs = few.where(close).where(least == F.col("bucket")).select(F.col("set_id").alias("a"), F.col("o.set_id").alias("b")).checkpoint()
+    crowded = met.where(F.col("n") > FEW)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded.select("set_id")).distinct()
+    sets = shingle_sets(docs.select("doc_id", "text"), classes.join(needed, "set_id").select("doc_id", "set_id"))
+    links = verified(pairs, sets, similarity).withColumn("links", F.lit(1).cast("long"))
+    return links.union(links.select("b", "a", "links")).union(linked_in_blocks(crowded, sets, similarity))
 
-def verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose shingle sets have the exact Jaccard index ``similarity`` or more."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = classes.join(needed, "set_id").select("doc_id", "set_id")
 
+def shingle_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``set_id, shingles`` of the ``chosen`` texts (``doc_id, set_id``)."""
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
             same = [set_id(s) == i for s, i in zip(sets, batch["set_id"])]  # an id may stand on several texts
             yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [s.view(np.int64) for s in sets]})[same]
 
-    sets = texts.join(chosen, texts["doc_id"].eqNullSafe(chosen["doc_id"])).select("set_id", "text").mapInPandas(
+    return texts.join(chosen, texts["doc_id"].eqNullSafe(chosen["doc_id"])).select("set_id", "text").mapInPandas(
         shingle, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+
+
+def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose shingle sets have the exact Jaccard index ``similarity`` or more."""
     both = (pairs.join(sets.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a")
             .join(sets.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared >= F.lit(similarity) * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def linked_in_blocks(crowded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, links`` as in ``similar_sets`` for members of large buckets, a row for each pair of blocks at most."""
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        linked = _similar(list(rows["shingles"]), similarity)
+        if rows["low"].iat[0] != rows["high"].iat[0]:  # pairs within a block are compared elsewhere
+            block = rows["block"].to_numpy()
+            linked &= block[:, None] != block
+        for column in np.stack(rows["buckets"]).T:
+            linked &= (column[:, None] != column) | (column >= rows["bucket"].iat[0])
+        np.fill_diagonal(linked, False)
+        ids, links = rows["set_id"].to_numpy(), linked.sum(1)
+        return pd.DataFrame({"a": ids, "b": ids[_reached_from(linked)], "links": links})[links > 0]
+
+    blocks = F.ceil(F.col("volume") / BLOCK)
+    dealt = crowded.select("bucket", "set_id", buckets(F.col("signature")).alias("buckets"),
+                           F.pmod(F.xxhash64("set_id", "bucket"), blocks).alias("block"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return dealt.join(sets, "set_id").groupBy("bucket", "low", "high").applyInPandas(link, "a long, b long, links long")
+
+
+def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Whether each two of the sets have the Jaccard index ``similarity`` or more."""
+    sizes = np.array([len(s) for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of a single set are in no intersection.
+    common = holders[shingle] > 1
+    shingle, owner = (np.cumsum(holders > 1) - 1)[shingle[common]], np.repeat(np.arange(len(sets)), sizes)[common]
+    order = np.argsort(shingle)
+    shingle, owner = shingle[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int((holders > 1).sum()), _PART):
+        part = slice(*np.searchsorted(shingle, [start, start + _PART]))
+        table = np.zeros((len(sets), _PART), np.float32)
+        table[owner[part], shingle[part] - start] = 1
+        shared += table @ table.T
+    shared = shared.astype(np.int64)
+    return shared >= similarity * (sizes[:, None] + sizes - shared)
+
+
+def _reached_from(linked: np.ndarray) -> np.ndarray:
+    """For each member the first one from which links lead to it."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        reached = np.array([i] if first[i] < 0 else [], np.int64)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(linked[reached].any(0) & (first < 0))
+    return first
+
+
 def components(links: DataFrame) -> DataFrame:
     """``set_id, class_id``: the least id that can be reached over ``links``; sets without links are left out."""
     edges = links.union(links.select("b", "a")).toDF("a", "b").distinct().checkpoint()
@@ -143,7 +208,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """One row per document: ``doc_id, class_id, links``.
 
     ``class_id`` is the smallest ``doc_id`` of the texts linked to this one, directly or through others; ``links``
-    counts the other texts found to be similar.  Texts without words form one class.  Rows that repeat an id are
+    counts the other shingle sets that are similar.  Texts without words form one class.  Rows that repeat an id are
     each judged by their own text; a class without any id has none.  Further columns are ignored.
     """
     shared_dir(docs.sparkSession)
@@ -151,9 +216,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     first = F.min(F.struct(F.col("doc_id").isNull().alias("z"), "doc_id")).alias("first")
     classes = signed.groupBy("set_id").agg(first, F.first("size").alias("size"), F.first("signature").alias("signature"))
     classes = classes.select("set_id", F.col("first.doc_id").alias("doc_id"), "size", "signature").checkpoint()
-    links = similar_pairs(docs, classes, similarity).checkpoint()
-    counts = links.union(links.select("b", "a")).groupBy("a").agg(F.countDistinct("b").alias("links")).withColumnRenamed("a", "set_id")
-    grouped = classes.select("set_id", "doc_id").join(components(links), "set_id", "left").join(counts, "set_id", "left")
+    links = similar_sets(docs, classes, similarity).checkpoint()
+    counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
+    grouped = classes.select("set_id", "doc_id").join(components(links.select("a", "b")), "set_id", "left").join(counts, "set_id", "left")
     grouped = grouped.withColumn("group", F.coalesce("class_id", "set_id"))
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("name"))
     named = grouped.join(names, "group").select("set_id", F.col("name").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
