@@ -1,13 +1,16 @@
 """Lines that occur again, with up to two characters edited, removed from all places but the first.
 
-Of two lines within two edits, cut into three segments, one segment at least is left
-whole.  So each line is indexed by its three segments, and looked up by the few
-substrings, given both lengths, that such a segment could have become.  Pairs that
-meet are verified with edit distance in a band as wide as the edits allowed.
+Short lines may differ by less: by one edit under 24 characters, by none under 12.  Of
+two lines within two edits, cut into three segments, one segment at least is left
+whole; within one edit, one of two.  So each line is indexed by its segments, and looked
+up by the few substrings, given both lengths, that such a segment could have become.
+Pairs that meet are verified with edit distance in a band as wide as the edits allowed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from estatelake.llm.exact_copies import MAX_CELLS, maybe_repeated, repeated_cell
 from estatelake.session import shared_dir
 
 EDITS = 2
-# Shorter lines are only compared for equality.
-SHORTEST = 24
+# Characters that the shorter of two lines must have for each edit, so that short lines that say different things stay apart.
+PER_EDIT = 12
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -49,6 +52,17 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def _by_length(length: Column, edits: int, longer: int, keys: Callable[[int], Column]) -> Column:
+    """``keys(n)`` for each number of edits ``n`` that lines of this length, or up to ``n * longer`` shorter, may have."""
+    none, found = F.array().cast("array<bigint>"), []
+    for n in range(1, edits + 1):
+        fits = length >= n * PER_EDIT
+        if n < edits:
+            fits &= length < (n + 1) * PER_EDIT + n * longer
+        found.append(F.when(fits, keys(n)).otherwise(none))
+    return F.concat(*found)
+
+
 def _known(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``key`` may be in ``wanted``; the others needn't be shuffled to meet it."""
     cells = 1 << max(15, min(MAX_CELLS, 16 * max(1, wanted.count())).bit_length() - 1)
@@ -56,18 +70,20 @@ def _known(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs ``a, b`` of ids of different lines (``line_id, line``) within ``edits`` edits."""
-    long = lines.withColumn("length", F.char_length("line")).where(F.col("length") >= SHORTEST)
-    index = long.select(F.explode(segment_keys(F.col("line"), F.col("length"), edits)).alias("key"), F.col("line_id").alias("a"),
-                        F.col("length").alias("n")).distinct()
-    probe = long.select(F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("key"), F.col("line_id").alias("b"),
-                        F.col("length").alias("m")).distinct()
+    """Pairs ``a, b`` of ids of different lines (``line_id, line``) within ``edits`` edits, or fewer where one is short."""
+    line, length = F.col("line"), F.col("length")
+    long = lines.withColumn("length", F.char_length("line")).where(length >= PER_EDIT)
+    segments = _by_length(length, edits, 0, lambda n: segment_keys(line, length, n))
+    index = long.select(F.explode(segments).alias("key"), F.col("line_id").alias("a"), length.alias("n")).distinct()
+    substrings = _by_length(length, edits, 1, lambda n: probe_keys(line, length, n))
+    probe = long.select(F.explode(substrings).alias("key"), F.col("line_id").alias("b"), length.alias("m")).distinct()
     pairs = index.join(probe, "key").where("n < m OR n = m AND a < b").select("a", "b").distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
     texts = _known(lines.select("line_id", "line"), "line_id", wanted).where("_known").select("line_id", "line")
     texts = texts.join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line")).checkpoint()
     both = (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"))
-    return both.where(F.levenshtein("x", "y", edits) >= 0).select("a", "b")
+    allowed = F.floor(F.least(F.char_length("x"), F.char_length("y")) / PER_EDIT)
+    return both.where(F.levenshtein("x", "y", edits).between(0, allowed)).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:

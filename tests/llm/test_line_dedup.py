@@ -18,6 +18,7 @@ def distance(a, b):
 def test_lines_equal_all_pairs(spark):
     rng = random.Random(8)
     bases = ["".join(rng.choices("abcde é", k=rng.randint(20, 60))) for _ in range(12)]
+    bases += ["".join(rng.choices("abcde é", k=n)) for n in range(10, 27)]
 
     def edited(line):
         chars = list(line)
@@ -25,7 +26,7 @@ def test_lines_equal_all_pairs(spark):
             chars[rng.randrange(len(chars))] = rng.choice(["", "x", "yz"])
         return "".join(chars)
 
-    docs = [(i, "\n".join(edited(rng.choice(bases)) for _ in range(4)), "") for i in range(40)]
+    docs = [(i, "\n".join(edited(rng.choice(bases)) for _ in range(8)), "") for i in range(40)]
     docs += [(50, None, ""), (51, "", ""), (52, "short\n\nshort\n \nshorn", ""), (53, "long " * 40_000, ""), (54, docs[3][1], "")]
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
     seen = []
@@ -36,10 +37,16 @@ def test_lines_equal_all_pairs(spark):
                 left.append(line)
                 continue
             again = line in seen or len(line) < 1000 and any(
-                min(len(line), len(s)) >= line_dedup.SHORTEST and abs(len(s) - len(line)) <= 2 and distance(s, line) <= 2 for s in seen)
+                abs(len(s) - len(line)) <= 2 and distance(s, line) <= min(2, min(len(line), len(s)) // 12) for s in seen)
             seen.append(line)
             if not again:
                 left.append(line)
         assert got[i].text == (None if text is None else "\n".join(left)), i
     assert len(got) == len(docs)
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_lines_with_an_edit(spark):
+    docs = [(1, "Are is anwh reenen.", ""), (2, "Are, is anwh reenen.\nAre, is anwh, reenen!", ""), (3, "Room 12\nRoom 13", "")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got == {1: docs[0][1], 2: "Are, is anwh, reenen!", 3: docs[2][1]}
