@@ -28,6 +28,8 @@ from estatelake.session import shared_dir
 
 SEQUENCE_LENGTH = 2048
 END = 0
+# The vocabulary's one token that is taken whole from the text.
+MARKER = {"<|endoftext|>": 50256}
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,7 +55,7 @@ class Space(NamedTuple):
 
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens=MARKER,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -71,7 +73,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END], dtype="<u4")
                 start, end = 0, (len(ids) - 1) % size + 1
                 for piece in range(-(-len(ids) // size)):
                     part = ids[start:end]

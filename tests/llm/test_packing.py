@@ -1,7 +1,9 @@
 import os
 import random
+import zlib
 from itertools import combinations_with_replacement
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -91,16 +93,17 @@ def test_the_reduction_alone_is_never_worse_than_the_fewest():
 
 
 def test_round_trip_of_odd_texts(spark):
-    texts = ["", None, "one", "<|endoftext|> is text", " \n\t ", "é" * 9000, "a b " * 6000, "it's 42 ünïts!"] * 2
+    texts = ["", None, "one", "<|endoftext|> is text", "before  <|endoftext|>\n<|endoftext|> after", " \n\t ", "é" * 9000, "a b " * 6000, "it's 42 ünïts!"] * 2
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(3, texts[3], "x"), (None, "no id", "x")], SCHEMA)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     packed = packing.pack_documents(docs).collect()
     assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         parts = sorted((r.piece, r.start, r.length) for r in packed if r.doc_id == i)
         assert sum(p[2] for p in set(parts)) == len(ids) and all(p[2] == 2048 for p in parts[1:] if p[0])
+        if len(ids) <= 2048:
+            assert {r.ids_crc32 for r in packed if r.doc_id == i} == {zlib.crc32(np.array(ids, "<u4").tobytes())}
     sequences = packing.token_sequences(docs).collect()
     assert sum(len(r.ids) for r in sequences) == sum(r.length for r in packed)
     assert max(len(r.ids) for r in sequences) <= 2048
