@@ -47,6 +47,7 @@ def test_lines_equal_all_pairs(spark):
 
 
 def test_short_lines_with_an_edit(spark):
+    # The garbled lines are made up for the test.
     docs = [(1, "Are is anwh reenen.", ""), (2, "Are, is anwh reenen.\nAre, is anwh, reenen!", ""), (3, "Room 12\nRoom 13", "")]
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
     assert got == {1: docs[0][1], 2: "Are, is anwh, reenen!", 3: docs[2][1]}
