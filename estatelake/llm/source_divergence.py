@@ -26,9 +26,9 @@ from estatelake.session import shared_dir
 # Documents in which a term must occur, terms ranked for each source, and the whole that shares are parts of.
 DOCUMENTS, RANKS, WHOLE = 3, 200, 1_000_000_000
 # Terms of one transducer, and different terms that a task holds before it passes them on.
-PART, HELD = 1 << 14, 1 << 18
-# Tasks whose words are counted together.
-TASKS = 64
+PART, HELD = 1 << 13, 1 << 18
+# Terms that are compared together, about, and tasks whose words are counted together.
+SECTION, TASKS = 1 << 14, 32
 # Letters stay, A-Z in lower case, and so does all beyond ASCII; the rest sets terms apart.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -63,9 +63,10 @@ def kept_terms(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
 
 
 def transducers(kept: DataFrame) -> DataFrame:
-    """``lang, part, low, size, terms, arcs, ends``: a transducer for each range of a language's sorted terms.
+    """A transducer for each range of a language's sorted terms: ``lang, part, section, low, start, size, terms, arcs, ends``.
 
-    ``low`` is the least term of the part, ``size`` the number of its terms, ``terms`` that of the language.
+    ``low`` is the least term of the part, ``start`` its place in the language, ``size`` the number of terms in the
+    part and ``terms`` that in the language.  Where many tasks make small parts, neighbours share a ``section``.
     """
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lang, run = None, []
@@ -87,13 +88,15 @@ def transducers(kept: DataFrame) -> DataFrame:
     parts = kept.repartitionByRange("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(
         build, "lang string, low binary, size long, arcs binary, ends binary")
     # Windows over parts, not over terms.
-    number = (F.row_number().over(Window.partitionBy("lang").orderBy("low")) - 1).alias("part")
-    return parts.select("lang", number, "low", "size", F.sum("size").over(Window.partitionBy("lang")).alias("terms"),
-                        "arcs", "ends")
+    whole = Window.partitionBy("lang")
+    start = F.sum("size").over(whole.orderBy("low")) - F.col("size")
+    return parts.select(
+        "lang", (F.row_number().over(whole.orderBy("low")) - 1).alias("part"), F.floor(start / SECTION).alias("section"),
+        "low", start.alias("start"), "size", F.sum("size").over(whole).alias("terms"), "arcs", "ends")
 
 
 def term_counts(docs: DataFrame, parts: DataFrame) -> DataFrame:
-    """``lang, part, source, place, n``: how often each source has the kept terms, by their place in their part."""
+    """``lang, section, source, place, n``: how often each source has the kept terms, by their place in the language."""
     lows: dict[str, list[bytes]] = {}
     for row in parts.select("lang", "low").sort("lang", "low").toLocalIterator():  # one row for thousands of terms
         lows.setdefault(row.lang, []).append(bytes(row.low))
@@ -122,7 +125,7 @@ def term_counts(docs: DataFrame, parts: DataFrame) -> DataFrame:
 
     def recount(words: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         if words.empty:
-            return pd.DataFrame(columns=["lang", "part", "source", "place", "n"])
+            return pd.DataFrame(columns=["lang", "section", "source", "place", "n"])
         made = Transducer(np.frombuffer(part["arcs"].iat[0], ARC), np.frombuffer(part["ends"].iat[0], bool))
         found = []
         for source, rows in words.groupby("source"):
@@ -131,17 +134,17 @@ def term_counts(docs: DataFrame, parts: DataFrame) -> DataFrame:
                 place = made.places(text)
                 total[place[place >= 0]] += np.frombuffer(counts, "<i8")[place >= 0]  # terms of a row are distinct
             place = np.flatnonzero(total)
-            found.append(pd.DataFrame({"source": source, "place": place, "n": total[place]}))
-        return pd.concat(found).assign(lang=words["lang"].iat[0], part=words["part"].iat[0])[
-            ["lang", "part", "source", "place", "n"]]
+            found.append(pd.DataFrame({"source": source, "place": part["start"].iat[0] + place, "n": total[place]}))
+        return pd.concat(found).assign(lang=words["lang"].iat[0], section=part["section"].iat[0])[
+            ["lang", "section", "source", "place", "n"]]
 
     words = docs.select("lang", "source", "text").mapInArrow(
         collect, "lang string, part int, block int, source string, words binary, counts binary").checkpoint()
     key = ["lang", "part", "block"]
     needed = parts.join(words.select("lang", "part", F.col("block").alias("block")).distinct(), ["lang", "part"])
     return words.groupBy(*key).cogroup(needed.groupBy(*key)).applyInPandas(
-        recount, "lang string, part int, source string, place long, n long").groupBy(
-        "lang", "part", "source", "place").agg(F.sum("n").alias("n"))
+        recount, "lang string, section long, source string, place long, n long").groupBy(
+        "lang", "section", "source", "place").agg(F.sum("n").alias("n"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray | int, terms: int) -> np.ndarray:
@@ -151,28 +154,29 @@ def shares(counts: np.ndarray, total: np.ndarray | int, terms: int) -> np.ndarra
     return 1 + high * (WHOLE // step) + rest * (WHOLE // step) // (total + terms)
 
 
-def _compare(counts: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-    """What one part of the vocabulary adds to each pair of sources, and its foremost terms of each source."""
-    row = part.iloc[0]
+def _compare(counts: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+    """What one section of the vocabulary adds to each pair of sources, and its foremost terms of each source."""
+    parts = parts.sort_values("start")
+    row = parts.iloc[0]
+    names = [t.decode() for arcs, ends in zip(parts["arcs"], parts["ends"])
+             for t in Transducer(np.frombuffer(arcs, ARC), np.frombuffer(ends, bool)).terms()]
     sources = [g["source"] for g in row["groups"]]
     totals = np.array([g["total"] for g in row["groups"]], np.int64)
-    table = np.zeros((len(sources), row["size"]), np.int64)
-    number = {s: i for i, s in enumerate(sources)}
-    table[counts["source"].map(number), counts["place"]] = counts["n"]
+    table = np.zeros((len(sources), len(names)), np.int64)
+    table[counts["source"].map({s: i for i, s in enumerate(sources)}), counts["place"] - row["start"]] = counts["n"]
     p = shares(table, totals[:, None], row["terms"])
     q = shares(table.sum(0), int(totals.sum()), row["terms"])
     rows = []
     for i, other in enumerate(sources):
         added = ((p - p[i]) ** 2 // p[i]).sum(1)
         rows.extend(("pair", s, other, int(v), 0) for s, v in zip(sources, added) if s != other)
-    names = [t.decode() for t in Transducer(np.frombuffer(row["arcs"], ARC), np.frombuffer(row["ends"], bool)).terms()]
     values = (p - q) ** 2 // q
     for i, source in enumerate(sources):
         places = np.flatnonzero((table[i] > 0) & (p[i] > q))
         places = places[np.argsort(-values[i, places], kind="stable")[:RANKS]]
-        rows.extend(("term", source, names[t], int(values[i, t]), int(t)) for t in places)
-    return pd.DataFrame(rows, columns=["kind", "source", "item", "value", "place"]).assign(lang=row["lang"], part=row["part"])[
-        ["lang", "part", "kind", "source", "item", "value", "place"]]
+        rows.extend(("term", source, names[t], int(values[i, t]), int(row["start"] + t)) for t in places)
+    return pd.DataFrame(rows, columns=["kind", "source", "item", "value", "place"]).assign(lang=row["lang"])[
+        ["lang", "kind", "source", "item", "value", "place"]]
 
 
 def divergences(docs: DataFrame) -> DataFrame:
@@ -191,8 +195,8 @@ def divergences(docs: DataFrame) -> DataFrame:
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").fillna(0, ["total"]).checkpoint()
     # As many sources as a language has; the result has a row for each two of them.
     listed = groups.groupBy("lang").agg(F.collect_list(F.struct("source", "total")).alias("groups"))
-    compared = counts.groupBy("lang", "part").cogroup(parts.join(listed, "lang").groupBy("lang", "part")).applyInPandas(
-        _compare, "lang string, part int, kind string, source string, item string, value long, place long").checkpoint()
+    compared = counts.groupBy("lang", "section").cogroup(parts.join(listed, "lang").groupBy("lang", "section")).applyInPandas(
+        _compare, "lang string, kind string, source string, item string, value long, place long").checkpoint()
 
     others = groups.select("lang", F.col("source").alias("item"))
     sums = compared.where("kind = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
@@ -202,7 +206,7 @@ def divergences(docs: DataFrame) -> DataFrame:
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value",
                          F.row_number().over(by_source.orderBy(F.desc("value"), "item")).alias("rank"))
     terms = compared.where("kind = 'term'").withColumn(
-        "rank", F.row_number().over(by_source.orderBy(F.desc("value"), "part", "place"))).where(F.col("rank") <= RANKS)
+        "rank", F.row_number().over(by_source.orderBy(F.desc("value"), "place"))).where(F.col("rank") <= RANKS)
     return pairs.unionByName(terms.select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank"))
 
 

@@ -48,6 +48,8 @@ def plain(rows):
 def test_divergences_match_the_plain_version(spark, monkeypatch):
     # Invented words; small parts, so that a language has several.
     monkeypatch.setattr(source_divergence, "PART", 50)
+    monkeypatch.setattr(source_divergence, "SECTION", 120)
+    monkeypatch.setattr(source_divergence, "SECTION", 120)
     monkeypatch.setattr(source_divergence, "HELD", 200)
     rng = random.Random(2)
     words = ["".join(rng.choices("abÀéZzß中文\U0001f600", k=rng.randrange(1, 5))) for _ in range(900)]
