@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import accounts, checks, dimensions, facts, models, quality, reports, watermarks
+from estatelake.operators import accounts, checks, dimensions, fact_repair, facts, models, quality, reports, watermarks
 from estatelake.plans import clean_feeds, ingest, warehouse
 from estatelake.sources import pages
 from estatelake.sources.tables import read_table
@@ -335,6 +335,31 @@ def nightly_market_load(spark: SparkSession, base: str) -> DataFrame:
                                   read_table(spark, base, "category_info"), read_table(spark, base, "region_dim"))
 
 
+def _dimensions(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, base, name) for name in dimensions.DIMENSION_KEYS}
+
+
+def update_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Days, property types, deal types and places that listings need and the stored dimensions lack."""
+    return dimensions.member_list(dimensions.new_members(_clean_store(spark, base), read_table(spark, base, "category_info"),
+                                                         _dimensions(spark, base)))
+
+
+def fact_integrity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Fact keys that are incomplete, repeat or have no dimension row, with all problems of each."""
+    return checks.fact_integrity(read_table(spark, base, "market_fact"), _dimensions(spark, base))
+
+
+def fact_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """The last day loaded into the fact, where the next load starts."""
+    return watermarks.fact_watermark(read_table(spark, base, "market_fact"), read_table(spark, base, "date_dim"))
+
+
+def repair_market_fact(spark: SparkSession, base: str) -> DataFrame:
+    """The stored fact with one row for each usable key: double loads undone, parts of one key merged."""
+    return fact_repair.repaired_fact(read_table(spark, base, "market_fact"), _dimensions(spark, base))
+
+
 # ---- accounts and text ----------------------------------------------------
 
 def account_posting_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.operators.dimensions import DIMENSION_KEYS
+from estatelake.operators.facts import FACT_KEYS
+
 # Warehouse column limits: text columns hold 255 characters, place and category
 # names 50 (dimension columns), ids must fit a signed 32-bit integer.
 VARCHAR_LIMIT = 255
@@ -15,6 +20,9 @@ UNLIMITED_TEXT = ("subject", "body")
 DIMENSION_TEXT = ("region_name", "area_name", "ward_name", "category_name")
 INT32_COLUMNS = ("ad_id", "list_id", "account_id")
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
+# What it's called when a fact key has no row in a dimension.
+MISSING = {"missing_date": "date_dim", "missing_deal": "type_dim", "missing_place": "region_dim",
+           "missing_property": "property_type_dim"}
 
 
 def key_problems(table: DataFrame, table_name: str, key_cols: Sequence[str], key_kind: str = "code") -> DataFrame:
@@ -80,29 +88,51 @@ def column_limit_violations(clean: DataFrame) -> DataFrame:
     return stacked.where(F.col("violations") > 0)
 
 
-def fact_key_problems(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, Sequence[str]]],
-                      keys: Sequence[str]) -> DataFrame:
-    """Fact keys that repeat or have no dimension row.
+def with_problems(keys: DataFrame, dims: Mapping[str, DataFrame], repeated: Column | None = None) -> DataFrame:
+    """Rows with fact keys, and ``problems``: all that is wrong with each one's key, an empty array if nothing is.
 
-    ``dims`` maps a dimension name to (dimension DataFrame, its key columns,
-    which must also be fact columns).  Columns: problem, dimension, rows.
+    ``dims`` holds the four dimensions by name.  All of them are looked up in one pass.
     """
-    dup = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).agg(
-        F.count(F.lit(1)).alias("rows")).select(F.lit("duplicate_key").alias("problem"),
-                                                F.lit(None).cast("string").alias("dimension"), "rows")
-    parts = [dup]
-    for name, (dim, cols) in dims.items():
-        missing = fact.select(*cols).join(dim.select(*cols).distinct(), list(cols), "left_anti").agg(
-            F.count(F.lit(1)).alias("rows"))
-        parts.append(missing.select(F.lit("missing_dimension_row").alias("problem"), F.lit(name).alias("dimension"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("rows") > 0)
+    for dim, columns in DIMENSION_KEYS.items():
+        known = dims[dim].select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct().withColumn(f"_{dim}", F.lit(True))
+        keys = keys.join(known, reduce(and_, [F.col(c) == F.col(f"_{c}") for c in columns]), "left").drop(
+            *[f"_{c}" for c in columns])
+    null = reduce(or_, [F.col(k).isNull() for k in FACT_KEYS])
+    found = [F.when(null, "null_key")]
+    if repeated is not None:
+        found.append(F.when(~null & repeated, "repeated_key"))
+    for problem, dim in MISSING.items():
+        whole = reduce(and_, [F.col(c).isNotNull() for c in DIMENSION_KEYS[dim]])
+        found.append(F.when(whole & F.col(f"_{dim}").isNull(), problem))
+    return keys.withColumn("problems", F.array_compact(F.array(*found))).drop(*[f"_{dim}" for dim in DIMENSION_KEYS])
+
+
+def fact_integrity(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """A row for each problem of each distinct fact key: ``problem``, the key and how many fact ``rows`` have it.
+
+    A key may be incomplete, repeat, or lack its row in a dimension.  The report is empty exactly when all keys are
+    complete, unique and known to every dimension.
+    """
+    counts = fact.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    return with_problems(counts, dims, F.col("rows") > 1).select(F.explode("problems").alias("problem"), *FACT_KEYS, "rows")
 
 
 # ---- reference SQL (DuckDB dialect) ---------------------------------------
 
+_KEYED_FACT = """
+WITH f AS (SELECT property_type_key AS p, property_subtype_key AS s, type_key AS t, region_key AS r, date_key AS d,
+                  count(*) AS n FROM market_fact GROUP BY ALL)"""
+
+FACT_INTEGRITY_SQL = _KEYED_FACT + """
+SELECT 'null_key' AS problem, p, s, t, r, d, n FROM f WHERE p IS NULL OR s IS NULL OR t IS NULL OR r IS NULL OR d IS NULL
+UNION ALL SELECT 'repeated_key', * FROM f WHERE n > 1 AND p + s + t + r + d IS NOT NULL
+UNION ALL SELECT 'missing_date', * FROM f WHERE d IS NOT NULL AND d NOT IN (SELECT date_key FROM date_dim)
+UNION ALL SELECT 'missing_deal', * FROM f WHERE t IS NOT NULL AND t NOT IN (SELECT type_key FROM type_dim)
+UNION ALL SELECT 'missing_place', * FROM f WHERE r IS NOT NULL AND r NOT IN (SELECT region_key FROM region_dim)
+UNION ALL SELECT 'missing_property', * FROM f WHERE p IS NOT NULL AND s IS NOT NULL
+  AND (p, s) NOT IN (SELECT (property_type_key, property_subtype_key) FROM property_type_dim)
+"""
+
 ORPHAN_PLACES_SQL = """
 WITH p AS (SELECT region_name AS region, area_name AS area, ward_name AS ward, count(*) AS listings
            FROM clean_listings GROUP BY ALL)

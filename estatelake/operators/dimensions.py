@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +84,33 @@ def extend_region_dim(clean: DataFrame, region_dim: DataFrame) -> DataFrame:
         numbered.select("region_key", "region", "area", "ward"))
 
 
+DIMENSION_KEYS = {"date_dim": ("date_key",), "property_type_dim": ("property_type_key", "property_subtype_key"),
+                  "type_dim": ("type_key",), "region_dim": ("region_key",)}
+
+
+def new_members(clean: DataFrame, category_info: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each stored dimension, the rows that the listings need and that it lacks, in its own layout.
+
+    A member is known by its key alone: stored rows count as they are, whatever their labels.
+    """
+    needed = {"date_dim": date_dim(clean), "property_type_dim": property_dim(category_info), "type_dim": deal_dim(clean),
+              "region_dim": extend_region_dim(clean, stored["region_dim"])}
+    return {name: needed[name].join(stored[name].select(*keys), [*keys], "left_anti").select(*stored[name].columns)
+            for name, keys in DIMENSION_KEYS.items()}
+
+
+def member_list(members: Mapping[str, DataFrame]) -> DataFrame:
+    """Dimension rows of all four kinds as one list: ``dimension, member_key, member_subkey, label``."""
+    labels = {"date": F.date_format("date", "yyyy-MM-dd"), "property": F.col("property_subtype"), "deal": F.col("type_name"),
+              "place": F.concat_ws(" | ", "region", "area", "ward")}
+    parts = []
+    for (dimension, label), (name, keys) in zip(labels.items(), DIMENSION_KEYS.items()):
+        subkey = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("int")
+        parts.append(members[name].select(F.lit(dimension).alias("dimension"), F.col(keys[0]).alias("member_key"),
+                                          subkey.alias("member_subkey"), label.alias("label")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def derived_lookups(raw: DataFrame) -> DataFrame:
     """Code -> most frequent name as the ads carry it, per code field (ties: smallest name).
 
@@ -147,3 +177,14 @@ c AS (SELECT code_field, code, name, count(*) AS n FROM p WHERE code IS NOT NULL
 SELECT code_field, code, arg_min(name, (-n, name)) FILTER (WHERE name IS NOT NULL) AS name, sum(n) AS documents
 FROM c GROUP BY ALL
 """
+
+UPDATE_DIMENSIONS_SQL = f"""
+WITH days(k, d, a, b, c, w) AS ({BUILD_DATE_DIM_SQL}), props(k, s, t, label) AS ({BUILD_PROPERTY_DIM_SQL}),
+deals(k, label) AS ({BUILD_DEAL_DIM_SQL}), places(k, r, a, w) AS ({BUILD_REGION_DIM_SQL})
+SELECT 'date' AS dimension, k AS member_key, NULL AS member_subkey, strftime(d, '%Y-%m-%d') AS label FROM days
+WHERE k NOT IN (SELECT date_key FROM date_dim)
+UNION ALL SELECT 'property', k, s, label FROM props
+WHERE (k, s) NOT IN (SELECT (property_type_key, property_subtype_key) FROM property_type_dim)
+UNION ALL SELECT 'deal', k, NULL, label FROM deals WHERE k NOT IN (SELECT type_key FROM type_dim)
+UNION ALL SELECT 'place', k, NULL, concat_ws(' | ', r, a, w) FROM places WHERE k NOT IN (SELECT region_key FROM region_dim)
+"""

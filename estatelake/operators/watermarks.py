@@ -124,6 +124,10 @@ def feed_ingest_counts(page_ads: DataFrame, watermarks: DataFrame) -> DataFrame:
 
 # ---- reference SQL (DuckDB dialect) ---------------------------------------
 
+FACT_WATERMARK_SQL = """
+SELECT coalesce(max(date), DATE '1900-01-01') FROM date_dim WHERE date_key IN (SELECT date_key FROM market_fact)
+"""
+
 def _feed_values() -> str:
     return ", ".join(f"('{d}', '{k}')" for d, k in FEEDS)
 

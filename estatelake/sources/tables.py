@@ -15,6 +15,10 @@ LISTING_TABLES = (
     "region_info",
     "category_info",
     "region_dim",
+    "date_dim",
+    "property_type_dim",
+    "type_dim",
+    "market_fact",
 )
 
 
@@ -35,6 +39,11 @@ TABLE_SCHEMAS = {
     "region_info": "region int, region_name string",
     "category_info": "category int, category_name string",
     "region_dim": "region_key int, region string, area string, ward string",
+    "date_dim": "date_key int, date date, day int, month int, year int, day_of_week string",
+    "property_type_dim": "property_type_key int, property_subtype_key int, property_type string, property_subtype string",
+    "type_dim": "type_key int, type_name string",
+    "market_fact": "row_id bigint, property_type_key int, property_subtype_key int, type_key int, region_key int, "
+                   "date_key int, number_of_ad bigint, avg_price double, avg_size double, avg_price_per_m2 double",
 }
 
 

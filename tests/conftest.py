@@ -14,7 +14,7 @@ import pytest
 from estatelake.session import build_session
 
 LISTING_TABLES = ("raw_ads", "ad_pages", "clean_listings", "ward_info", "area_info", "region_info", "category_info",
-                  "region_dim")
+                  "region_dim", "date_dim", "property_type_dim", "type_dim", "market_fact")
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,17 @@
 """Page ingest, warehouse refresh and nightly load: results and repeatable writes."""
 
 import json
+import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatelake import jobs
+from estatelake.operators import dimensions
 from estatelake.operators.facts import daily_fact
 from estatelake.plans import clean_feeds, ingest, warehouse
+from estatelake.sources import snapshots
 from estatelake.sources.pages import explode_pages
 from estatelake.sources.tables import read_table
 from tests.conftest import assert_same_rows, duckdb_rows
@@ -90,39 +94,86 @@ def test_refresh_fact_is_the_fact_after_the_loaded_day(spark, medium):
     assert warehouse.refresh_fact(clean, cat, dim, through).count() == 0
 
 
+def _fact(spark, folder):
+    return warehouse.read_fact(spark, folder).collect()
+
+
 def test_run_refresh_is_repeatable(spark, medium):
     out = tempfile.mkdtemp(prefix="warehouse-")
     clean = read_table(spark, medium, "clean_listings")
     cat = read_table(spark, medium, "category_info")
     dim = read_table(spark, medium, "region_dim")
-    # A write that happened without its progress record, as after a crash: the retry replaces it.
-    warehouse.refresh_fact(clean, cat, dim).write.partitionBy("date_key").parquet(f"{out}/{warehouse.FACT_DIR}")
+    assert _fact(spark, out) == []
+    # A write that happened without being published, as after a crash: nobody reads it.
+    warehouse.refresh_fact(clean, cat, dim).write.partitionBy("date_key").parquet(f"{out}/{warehouse.FACT_DIR}/load=0123")
     report = warehouse.run_refresh(spark, clean, cat, dim, out)
-    assert report["loaded_through"] == report["complete_through"]
-    fact = spark.read.parquet(f"{out}/{warehouse.FACT_DIR}")
-    cols = list(daily_fact(clean, cat, dim).columns)
-    assert_same_rows(fact.select(*cols).collect(), daily_fact(clean, cat, dim).collect())
+    assert report["loaded_through"] == report["complete_through"] and report["rows"] > 0
+    assert_same_rows(_fact(spark, out), daily_fact(clean, cat, dim).collect())
     again = warehouse.run_refresh(spark, clean, cat, dim, out)
     assert again["rows"] == 0
-    assert fact.count() == spark.read.parquet(f"{out}/{warehouse.FACT_DIR}").count()
-
+    assert_same_rows(_fact(spark, out), daily_fact(clean, cat, dim).collect())
 
 
-def test_run_refresh_refuses_a_fact_with_repeated_keys(spark, medium, monkeypatch):
+def test_refresh_refuses_a_fact_with_repeated_keys(spark, medium, monkeypatch):
     out = tempfile.mkdtemp(prefix="warehouse-")
     clean = read_table(spark, medium, "clean_listings")
     cat = read_table(spark, medium, "category_info")
     dim = read_table(spark, medium, "region_dim")
-    sound = warehouse.refresh_fact
-    monkeypatch.setattr(warehouse, "refresh_fact", lambda *a: sound(*a).unionByName(sound(*a)))
-    problems = warehouse.check_fact(warehouse.refresh_fact(clean, cat, dim), cat, dim, clean).collect()
-    assert sum(r["rows"] for r in problems) >= sound(clean, cat, dim).count()
-    try:
+    sound = warehouse.aggregate_fact
+    monkeypatch.setattr(warehouse, "aggregate_fact", lambda rows: sound(rows).unionByName(sound(rows)))
+    with pytest.raises(warehouse.FactRefused, match="fact integrity.*repeated_key"):
         warehouse.run_refresh(spark, clean, cat, dim, out)
-        raise AssertionError("a fact with repeated keys was loaded")
-    except ValueError as e:
-        assert "fact integrity" in str(e)
-    assert warehouse.stores.read_marker(spark, f"{out}/{warehouse.PROGRESS_DIR}") is None
+    assert snapshots.current(spark, out).number == 0 and _fact(spark, out) == []
+
+
+def test_both_loads_refuse_days_without_a_dimension_row(spark, small):
+    out = tempfile.mkdtemp(prefix="warehouse-")
+    raw, clean, cat, dim = (read_table(spark, small, t) for t in ("raw_ads", "clean_listings", "category_info", "region_dim"))
+    dims = warehouse.stored_dimensions(spark, out, snapshots.current(spark, out), {"region_dim": dim})
+    snapshots.publish(spark, out, snapshots.current(spark, out), snapshots.stage(out, dims))
+    with pytest.raises(warehouse.FactRefused, match="missing_date"):
+        warehouse.run_refresh(spark, clean, cat, dim, out)
+    with pytest.raises(warehouse.FactRefused, match="missing_date"):
+        warehouse.run_nightly_load(spark, raw, _lookups(spark, small), clean, cat, dim, out, "night-1")
+    assert _fact(spark, out) == []
+    warehouse.run_update_dimensions(spark, clean, cat, out)
+    assert warehouse.run_refresh(spark, clean, cat, dim, out)["rows"] > 0
+
+
+def test_each_kind_of_change_reaches_the_fact(spark, medium):
+    out = tempfile.mkdtemp(prefix="warehouse-")
+    clean = read_table(spark, medium, "clean_listings")
+    cat = read_table(spark, medium, "category_info")
+    dim = read_table(spark, medium, "region_dim")
+    warehouse.run_refresh(spark, clean, cat, dim, out)
+    days = [r[0] for r in daily_fact(clean, cat, dim).select("date_key").distinct().sort("date_key").limit(3).collect()]
+    text = [f"{str(d)[:4]}-{str(d)[4:6]}-{str(d)[6:]}" for d in days]
+    # One day loses all its listings, one gets another price, one loses a listing or two.
+    day = F.substring("date", 1, 10)
+    changed = clean.where((day != text[0]) & ~((day == text[2]) & (F.col("kind") == "house"))).withColumn(
+        "price", F.when(day == text[1], F.col("price") + 1).otherwise(F.col("price")))
+    full = daily_fact(changed, cat, dim)
+    assert warehouse.run_refresh(spark, changed, cat, dim, out)["rows"] == full.where(F.col("date_key").isin(days)).count()
+    assert_same_rows(_fact(spark, out), full.collect())
+    # Places that the dimension gains bring in listings of days long loaded; other days still wait for all feeds.
+    warehouse.run_update_dimensions(spark, changed, cat, out, {"region_dim": dim})
+    report = warehouse.run_refresh(spark, changed, cat, dim, out)
+    past = F.col("date_key") <= int(report["loaded_through"].replace("-", ""))
+    extended = daily_fact(changed, cat, dimensions.extend_region_dim(changed, dim))
+    want = extended.where(past).union(extended.where(~past).join(full.select("date_key").distinct(), "date_key", "left_semi").select(
+        *extended.columns))
+    assert report["rows"] > 0
+    assert_same_rows(_fact(spark, out), want.collect())
+
+
+def test_reading_the_fact_opens_only_current_loads(spark, medium):
+    out = tempfile.mkdtemp(prefix="warehouse-")
+    clean, cat, dim = (read_table(spark, medium, t) for t in ("clean_listings", "category_info", "region_dim"))
+    warehouse.run_refresh(spark, clean, cat, dim, out)
+    old, = snapshots.read(spark, out, snapshots.current(spark, out), warehouse.LOADED_DAYS).select("load").distinct().first()
+    warehouse.run_refresh(spark, clean.withColumn("price", F.lit(-7.5)), cat, dim, out)
+    files = warehouse.read_fact(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*load", files) and old not in files
 
 
 def test_nightly_load_restart_gives_same_store_and_fact(spark, small):
@@ -134,15 +185,13 @@ def test_nightly_load_restart_gives_same_store_and_fact(spark, small):
     look = _lookups(spark, small)
     expected = jobs.nightly_market_load(spark, small).collect()
     warehouse.run_nightly_load(spark, raw, look, clean, cat, dim, out, "night-1")
-    first = spark.read.parquet(f"{out}/{warehouse.FACT_DIR}").collect()
+    first = _fact(spark, out)
     # Forget the run record, as if the process died before writing it, and run again.
     import shutil
     shutil.rmtree(f"{out}/_runs")
     warehouse.run_nightly_load(spark, raw, look, clean, cat, dim, out, "night-1")
-    cols = ["property_type_key", "property_subtype_key", "type_key", "region_key", "date_key", "number_of_ad",
-            "avg_price", "avg_size", "avg_price_per_m2"]
-    second = spark.read.parquet(f"{out}/{warehouse.FACT_DIR}").select(*cols).collect()
-    assert_same_rows(second, [tuple(r[c] for c in cols) for r in first])
+    second = _fact(spark, out)
+    assert_same_rows(second, first)
     assert_same_rows(second, expected)
     batch = spark.read.parquet(f"{out}/clean_batches").count()
     assert batch == clean_feeds.clean_all_kinds(raw, look, clean).count()
@@ -178,9 +227,7 @@ def test_late_listings_of_a_loaded_day_reach_the_fact(spark, medium):
     assert clean.where(late).count() and clean.where(day & ~late).count()
     warehouse.run_refresh(spark, clean.where(~late), cat, dim, out)
     assert warehouse.run_refresh(spark, clean, cat, dim, out)["rows"] > 0
-    full = daily_fact(clean, cat, dim)
-    fact = spark.read.parquet(f"{out}/{warehouse.FACT_DIR}")
-    assert_same_rows(fact.select(*full.columns).collect(), full.collect())
+    assert_same_rows(_fact(spark, out), daily_fact(clean, cat, dim).collect())
 
 
 def test_clean_and_nightly_loads_share_a_store(spark, small):
