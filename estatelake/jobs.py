@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.operators import accounts, checks, dimensions, fact_repair, facts, models, quality, reports, watermarks
-from estatelake.plans import clean_feeds, ingest, warehouse
+from estatelake.operators import (
+    accounts, checks, cube, dimensions, fact_repair, facts, models, quality, reports, wards, watermarks)
+from estatelake.plans import backfill, clean_feeds, ingest, warehouse
 from estatelake.sources import pages
 from estatelake.sources.tables import read_table
 
@@ -54,6 +55,16 @@ def clean_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return clean_feeds.reconcile(read_table(spark, base, "raw_ads"), _lookups(spark, base))
 
 
+def backfill_missed_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Valid ads that the clean loads passed over because they were stored too late."""
+    return backfill.missed_ads(_raw(spark, base), _lookups(spark, base), _clean_store(spark, base)).drop("doc_id")
+
+
+def recover_missing_wards(spark: SparkSession, base: str) -> DataFrame:
+    """Ads without a usable ward code, with the one that their district and ward name stand for."""
+    return wards.recovered_wards(_raw(spark, base), read_table(spark, base, "ward_info"))
+
+
 # ---- warehouse ------------------------------------------------------------
 
 def standardize_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -360,6 +371,11 @@ def repair_market_fact(spark: SparkSession, base: str) -> DataFrame:
     return fact_repair.repaired_fact(read_table(spark, base, "market_fact"), _dimensions(spark, base))
 
 
+def dashboard_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Totals of the stored fact by every combination of year, district, property type and deal type."""
+    return cube.dashboard_cube(read_table(spark, base, "market_fact"), _dimensions(spark, base))
+
+
 # ---- accounts and text ----------------------------------------------------
 
 def account_posting_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,9 @@ from estatelake.sources import stores
 from estatelake.sources.documents import conform_documents
 from estatelake.sources.pages import page_ads_with_feed
 
+RAW_STORE_SCHEMA = "doc_id long, stored_at timestamp, doc string, batch_id string, deal string, kind string"
+# The batch that stands for all documents stored before the first one.
+STORED_BEFORE = "stored-before"
 INGEST_COLUMNS = ("deal", "kind", "ad_id", "list_id", "list_time", "ad")
 
 
@@ -54,15 +57,34 @@ def run_ingest(spark: SparkSession, pages: DataFrame, raw: DataFrame, raw_store_
     rerun of the same batch never doubles it; an empty batch writes nothing.  A
     new batch after a completed one finds nothing new, because the stored ads
     have moved the watermark past them.
+
+    Each batch leaves its feeds' watermarks under ``<raw_store_dir>_watermarks``, so only the first one parses ``raw``,
+    the documents stored by other means before.
     """
-    marks = _frozen(spark, ingest_watermarks(raw))
+    marks = _frozen(saved_watermarks(spark, raw, raw_store_dir, batch_id))
     ads = new_ads(pages, raw, marks)
     docs = as_raw_documents(ads, batch_id)
     stores.replace_partitions(docs, raw_store_dir, ["batch_id", "deal", "kind"])
+    written = stores.read_store(spark, raw_store_dir, RAW_STORE_SCHEMA)
+    if written is not None:
+        _save_watermarks(ingest_watermarks(written.where(F.col("batch_id") == batch_id)), raw_store_dir, batch_id)
     return feed_ingest_counts(page_ads(pages), marks)
 
 
-def _frozen(spark: SparkSession, marks: DataFrame) -> DataFrame:
+def saved_watermarks(spark: SparkSession, raw: DataFrame, raw_store_dir: str, batch_id: str) -> DataFrame:
+    """Per feed the greatest time stored before this batch, from what earlier batches saved."""
+    folder, schema = f"{raw_store_dir}_watermarks", "deal string, kind string, watermark_ms long, batch_id string"
+    saved = stores.read_store(spark, folder, schema)
+    if saved is None or saved.where(F.col("batch_id") == STORED_BEFORE).isEmpty():
+        _save_watermarks(ingest_watermarks(raw), raw_store_dir, STORED_BEFORE)
+        saved = stores.read_store(spark, folder, schema)
+    return saved.where(F.col("batch_id") != batch_id).groupBy("deal", "kind").agg(F.max("watermark_ms").alias("watermark_ms"))
+
+
+def _save_watermarks(marks: DataFrame, raw_store_dir: str, batch_id: str) -> None:
+    stores.replace_partitions(marks.withColumn("batch_id", F.lit(batch_id)).coalesce(1), f"{raw_store_dir}_watermarks", ["batch_id"])
+
+
+def _frozen(marks: DataFrame) -> DataFrame:
     """Fix the (at most eight-row) watermark table before writing moves it."""
-    rows = marks.collect()
-    return spark.createDataFrame(rows, marks.schema)
+    return marks.sparkSession.createDataFrame(marks.collect(), marks.schema)

@@ -36,7 +36,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_store(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """A partitioned parquet store, or None when nothing was written yet.
 
     With a ``schema`` partition values keep their declared types: a batch named 20240101 stays text.

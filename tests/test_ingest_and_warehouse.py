@@ -82,6 +82,20 @@ def test_run_ingest_rerun_adds_nothing(spark, small):
     assert len(again) == 8
 
 
+def test_later_batches_do_not_parse_the_raw_store(spark, small):
+    store = tempfile.mkdtemp(prefix="raw-store-")
+    raw, pages = read_table(spark, small, "raw_ads"), read_table(spark, small, "ad_pages")
+    first, rest = pages.where("page_id % 2 = 0"), pages.where("page_id % 2 = 1")
+    ingest.run_ingest(spark, first, raw, store, "b1")
+    stored = raw.unionByName(spark.read.parquet(store).select("doc_id", "deal", "kind", "stored_at", "doc"))
+    want = {tuple(r) for r in ingest.ingest_counts(rest, stored).collect()}
+    unreadable = raw.withColumn("doc", F.raise_error(F.lit("the raw store was parsed")).cast("string"))
+    assert {tuple(r) for r in ingest.run_ingest(spark, rest, unreadable, store, "b2").collect()} == want
+    # A retry of the batch isn't held back by what it left itself.
+    marks = ingest.saved_watermarks(spark, unreadable, store, "b2").collect()
+    assert_same_rows(marks, ingest.ingest_watermarks(stored).collect())
+
+
 def test_refresh_fact_is_the_fact_after_the_loaded_day(spark, medium):
     clean = read_table(spark, medium, "clean_listings")
     cat = read_table(spark, medium, "category_info")
