@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from estatelake.specs import MARKET_UTC_OFFSET_HOURS
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
-DAY_TEXT = "yyyy-MM-dd"
 _HOUR_MS = 3_600_000
 _DAY_MS = 86_400_000
 
@@ -64,10 +63,8 @@ def parse_stored_date(text: Column) -> Column:
     Reads 'yyyy-MM-dd HH:mm:ss' or, failing that, 'yyyy-MM-dd' (midnight);
     anything else is NULL.
     """
-    full = F.try_to_timestamp(text, F.lit(TIMESTAMP_TEXT))
-    day = F.try_to_timestamp(text, F.lit(DAY_TEXT))
-    # Parsing and the cast to NTZ both use the session zone, so they cancel out.
-    return F.coalesce(full, day).cast("timestamp_ntz")
+    # Read without a zone: in one with daylight saving, an hour of each spring doesn't exist.
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"), text.try_cast("timestamp_ntz"))
 
 
 def weekday_name(day: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators import (
-    accounts, checks, cube, dimensions, fact_repair, facts, models, quality, reports, wards, watermarks)
+    accounts, checks, comparables, cube, dimensions, fact_repair, facts, models, quality, reports, wards, watermarks)
 from estatelake.plans import backfill, clean_feeds, ingest, warehouse
 from estatelake.sources import pages
 from estatelake.sources.tables import read_table
@@ -226,6 +226,11 @@ def account_activity_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.account_activity_summary(_clean_store(spark, base))
 
 
+def comparable_listings(spark: SparkSession, base: str) -> DataFrame:
+    """The most similar earlier listings nearby of each listing, with their prices."""
+    return comparables.comparable_listings(_clean_store(spark, base))
+
+
 def audit_sample(spark: SparkSession, base: str) -> DataFrame:
     """Reproducible one-percent sample of clean listings for manual review."""
     return reports.audit_sample(_clean_store(spark, base))

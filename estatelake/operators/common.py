@@ -9,23 +9,12 @@ from pyspark.sql import functions as F
 
 from estatelake.specs import FEEDS
 
-# Largest table hinted for broadcast.  Code lookups and dimensions sit far below.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def feeds_frame(spark: SparkSession) -> DataFrame:
     """The eight (deal, kind) feeds as a DataFrame."""
     return spark.createDataFrame(list(FEEDS), "deal string, kind string")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is proven small; otherwise a shuffle join.
-
-    The row count is an action on a small (usually metadata-only) scan.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def feed_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a per-feed table: at most one row per feed by construction."""
     return F.broadcast(df)

@@ -185,7 +185,7 @@ def monthly_price_index(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"), F.avg("price_million_per_m2").alias("mean_price_per_m2"))
     prev = monthly.select(
         *keys,
-        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("month"),
+        F.date_format(F.add_months(F.concat("month", F.lit("-01")).try_cast("date"), 1), "yyyy-MM").alias("month"),
         F.col("mean_price_per_m2").alias("_prev"))
     return monthly.join(prev, [*keys, "month"], "left").select(
         *keys, "month", "listings", "mean_price_per_m2", (F.col("mean_price_per_m2") / F.col("_prev") - 1).alias("mom_change"))
@@ -198,7 +198,7 @@ WITH m AS (SELECT deal, kind, area_name, substr(date, 1, 7) AS month, count(*) A
 SELECT a.deal, a.kind, a.area_name, a.month, a.listings, a.mean_price_per_m2,
        a.mean_price_per_m2 / b.mean_price_per_m2 - 1 AS mom_change
 FROM m a LEFT JOIN m b ON a.deal = b.deal AND a.kind = b.kind AND a.area_name = b.area_name
-  AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+  AND b.month = strftime(TRY_CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
 
 

@@ -15,10 +15,6 @@ from estatelake.sources.documents import listing_times
 from estatelake.specs import FEEDS, FLOOR_DAY, FLOOR_TEXT
 
 
-def _feed_filter(df: DataFrame) -> DataFrame:
-    return df.where(F.struct("deal", "kind").isin(*[F.struct(F.lit(d), F.lit(k)) for d, k in FEEDS]))
-
-
 def raw_watermarks(raw: DataFrame, offset_hours: float = 7) -> DataFrame:
     """Per feed with documents: greatest numeric list_time or orig_list_time.
 
@@ -103,11 +99,6 @@ def freshness(raw: DataFrame, clean: DataFrame, offset_hours: float = 7) -> Data
     )
 
 
-def feeds_due(raw: DataFrame, clean: DataFrame, offset_hours: float = 7) -> DataFrame:
-    """Feeds with new raw data, with the clean watermark each load starts from."""
-    return feed_broadcast(freshness(raw, clean, offset_hours).where("has_new_data").select("deal", "kind", "clean_watermark"))
-
-
 def feed_ingest_counts(page_ads: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Per feed of the eight: crawled ads, and those strictly newer than the feed's watermark."""
     spark = page_ads.sparkSession

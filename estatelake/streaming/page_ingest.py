@@ -16,6 +16,7 @@ from estatelake.operators.watermarks import ingest_watermarks
 from estatelake.plans.ingest import INGEST_COLUMNS, new_ads
 from estatelake.sources import stores
 
+SINK_SCHEMA = "ad_id bigint, list_id bigint, list_time bigint, ad string, deal string, kind string"
 PAGE_SCHEMA = ("page_id bigint, request_type string, category int, page_no int, fetched_at timestamp, body string")
 
 
@@ -46,4 +47,5 @@ def start_page_ingest(spark: SparkSession, landing_dir: str, raw: DataFrame, sin
 
 def read_ingested(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Everything the stream has committed so far."""
-    return spark.read.parquet(sink_dir).select(*INGEST_COLUMNS)
+    # With the schema given, a stream that found nothing new reads as an empty table.
+    return spark.read.schema(SINK_SCHEMA).parquet(sink_dir).select(*INGEST_COLUMNS)
