@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators import (
-    accounts, checks, comparables, cube, dimensions, fact_repair, facts, models, quality, reports, wards, watermarks)
+    accounts, checks, comparables, cube, dimensions, fact_repair, facts, models, properties, quality, reports, wards, watermarks)
 from estatelake.plans import backfill, clean_feeds, ingest, warehouse
 from estatelake.sources import pages
 from estatelake.sources.tables import read_table
@@ -400,6 +400,11 @@ def near_duplicate_listings(spark: SparkSession, base: str) -> DataFrame:
     return accounts.near_duplicate_pairs(_clean_store(spark, base))
 
 
+def identify_properties(spark: SparkSession, base: str) -> DataFrame:
+    """The property that each ad offers, with its numbers of ads and accounts."""
+    return properties.identified_properties(_clean_store(spark, base))
+
+
 # ---- models ---------------------------------------------------------------
 
 def price_per_m2_model(spark: SparkSession, base: str) -> DataFrame:
