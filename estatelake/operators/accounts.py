@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions.text import collapse_spaces, nfc, words
+from estatelake.operators.components import connected_groups
 from estatelake.operators.ordered import previous_in_order
 from estatelake.session import shared_dir
 from estatelake.sources.documents import conform_documents
@@ -49,38 +50,18 @@ def _normalized_bodies(clean: DataFrame, min_chars: int) -> DataFrame:
     return clean.select("account_id", body.alias("text")).where(F.length("text") >= min_chars)
 
 
-def shared_text_groups(clean: DataFrame, min_chars: int = 50, max_rounds: int | None = None) -> DataFrame:
-    """Accounts linked by posting the same normalised description, as connected groups.
+def shared_text_groups(clean: DataFrame, min_chars: int = 50) -> DataFrame:
+    """Accounts linked by posting the same normalised description, as connected groups of two or more.
 
-    Connected components by min-label propagation on the account-text graph:
-    each round every text takes the smallest label of its accounts and every
-    account the smallest label of its texts.  Labels are checkpointed to the
-    shared folder each round so lineage stays short; the loop stops when no
-    label changes.  Labels only decrease, so it always ends (after at most the
-    longest account-text path); a caller's ``max_rounds`` limit raises rather
-    than return groups that are not final.
+    Each text links its accounts to the least of them, so a text that many accounts post gives one link for each.
     """
-    spark = clean.sparkSession
-    edges = _normalized_bodies(clean, min_chars).select("account_id", F.sha2("text", 256).alias("text_id")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id"))
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"account groups still changing after {max_rounds} rounds")
-        rounds += 1
-        text_label = edges.join(labels, "account_id").groupBy("text_id").agg(F.min("label").alias("tl"))
-        proposed = edges.join(text_label, "text_id").groupBy("account_id").agg(F.min("tl").alias("nl"))
-        updated = labels.join(proposed, "account_id", "left").select(
-            "account_id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_ch"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_ch")).limit(1).count()
-        labels = updated.drop("_ch")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
-        "account_id", F.col("label").alias("group_id"), "group_size")
+    shared_dir(clean.sparkSession)
+    posted = _normalized_bodies(clean, min_chars).where("account_id IS NOT NULL").select(
+        "account_id", F.sha2("text", 256).alias("text_id")).distinct().checkpoint()
+    least = posted.groupBy("text_id").agg(F.min("account_id").alias("b"))
+    groups = connected_groups(posted.join(least, "text_id").select(F.col("account_id").alias("a"), "b"))
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group").select(F.col("node").alias("account_id"), F.col("group").alias("group_id"), "group_size")
 
 
 def with_shingle_hashes(df: DataFrame, text: str, out: str = "sh", size: int = 5) -> DataFrame:

@@ -1,7 +1,7 @@
 """Order-dependent helpers that stay safe when one key holds a large share of rows.
 
 Exact medians are found in two passes: an approximate quantile sketch per group
-brackets the middle ranks, then only the rows inside the bracket are ranked.
+brackets the middle ranks, then only the different values inside the bracket are ranked.
 The previous row of a key is found per (key, day) bucket, with the last row of
 the latest earlier bucket standing in for the first row of each bucket.  No
 step puts a whole hot key into one task.
@@ -47,10 +47,15 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     cand = tagged.join(below.select(*groups, "_below", "_ok"), groups).where(
         ~F.col("_ok") | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     cand = cand.withColumn("_base", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
+    # Ranks are those of different values, so rows with one value are never gathered.
+    counts = cand.groupBy(*groups, "_v").agg(
+        F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"), F.first("_base").alias("_base"))
     w = Window.partitionBy(*groups).orderBy("_v")
-    ranked = cand.withColumn("_r", F.row_number().over(w) + F.col("_base"))
-    picked = ranked.where((F.col("_r") == k1) | (F.col("_r") == k2)).groupBy(*groups).agg(
-        F.avg("_v").alias(out), F.first("_n").alias("_n"))
+    last = F.sum("_c").over(w) + F.col("_base")
+    ranked = counts.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+    middles = sum(F.when(k.between(F.col("_first"), F.col("_last")), 1).otherwise(0) for k in (k1, k2))
+    picked = ranked.withColumn("_m", middles).where("_m > 0").groupBy(*groups).agg(
+        (F.sum(F.col("_v") * F.col("_m")) / 2).alias(out), F.first("_n").alias("_n"))
     cols = [*groups] + ([F.col("_n").cast("long").alias(count_col)] if count_col else []) + [out]
     return picked.select(*cols)
 
