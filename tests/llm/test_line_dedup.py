@@ -51,3 +51,23 @@ def test_short_lines_with_an_edit(spark):
     docs = [(1, "Are is anwh reenen.", ""), (2, "Are, is anwh reenen.\nAre, is anwh, reenen!", ""), (3, "Room 12\nRoom 13", "")]
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
     assert got == {1: docs[0][1], 2: "Are, is anwh, reenen!", 3: docs[2][1]}
+
+
+def test_blank_lines_with_carriage_returns_stay(spark):
+    docs = [(1, "First paragraph.\r\n\r\nSecond paragraph.\r\n\t\r\nThird.\r", ""), (2, "Another text.\r\n\r\nThird.\r", "")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got == {1: (docs[0][1], 0), 2: ("Another text.\r\n\r", 1)}
+
+
+def test_versions_of_a_line_with_other_words_do_not_pair(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)]
+    lines = []
+    for i in range(60):
+        changed = list(words)
+        changed[i % 40] = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+        lines.append(" ".join(changed))
+    lines.append(lines[7][:-1] + "é")
+    docs = [(i, line, "") for i, line in enumerate(lines)]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(docs, SCHEMA)).where("n_removed > 0").collect()
+    assert [r.doc_id for r in got] == [60]
