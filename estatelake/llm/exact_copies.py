@@ -51,35 +51,35 @@ def maybe_repeated(rows: DataFrame, key: str, seen: DataFrame, cells: int, out:
 
 
 def mark_exact_copies(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
-    """One row per document: ``doc_id, text, bare_text, keep_id, group_size, kept``.
+    """One row per document: ``doc_id, text_sha256, keep_id, group_size, kept``.
 
-    Texts are equal when they are identical without white space (``bare_text``);
-    NULL counts as empty, and all empty texts are one group.  Of each group the
+    Texts are equal when they are identical without white space, which is what
+    ``text_sha256`` is taken of; NULL counts as empty, and all empty texts are one group.  Of each group the
     row with the longest original text stays, then the one with the smallest
     ``doc_id`` (a NULL id after all others).  Rows that share text and id are one
     document stored twice and share its outcome.  Further columns are ignored.
     """
     cells = 1 << max(15, min(max_cells, CELLS_PER_ROW * max(1, docs.count())).bit_length() - 1)
-    rows = docs.select("doc_id", "text", tables.without_blanks(tables.filled(F.col("text"))).alias("bare_text"))
-    keyed = rows.withColumn("_key", F.xxhash64("bare_text"))
+    bare = tables.without_blanks(tables.filled(F.col("text")))
+    # From here on texts are left behind: only digests and lengths travel.
+    rows = docs.select("doc_id", F.sha2(bare, 256).alias("text_sha256"), F.char_length(tables.filled(F.col("text"))).alias("_length"))
+    keyed = rows.withColumn("_key", F.xxhash64("text_sha256"))
     tested = maybe_repeated(keyed, "_key", repeated_cells(keyed, "_key", cells), cells, "_maybe")
     alone = tested.where(~F.col("_maybe")).select(
-        "doc_id", "text", "bare_text", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        "doc_id", "text_sha256", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"))
 
-    maybe = tested.where("_maybe").withColumn("_digest", F.sha2("bare_text", 256)).withColumn(
-        "_rank", F.struct((-F.char_length(tables.filled(F.col("text")))).alias("n"), F.col("doc_id").isNull().alias("z"),
-                          F.col("doc_id").alias("id")))
+    maybe = tested.where("_maybe").withColumn(
+        "_rank", F.struct((-F.col("_length")).alias("n"), F.col("doc_id").isNull().alias("z"), F.col("doc_id").alias("id")))
     # Grouping by both hashes but joining by one makes Spark deal out both sides of the join,
     # so that adaptive execution can split a digest that holds a large share of the rows.
-    groups = maybe.groupBy("_key", "_digest").agg(F.min("_rank").alias("_best"), F.count(F.lit(1)).alias("group_size"))
-    marked = maybe.join(groups.drop("_key"), "_digest").select(
-        "doc_id", "text", "bare_text", F.col("_best.id").alias("keep_id"), "group_size",
-        (F.col("_rank") == F.col("_best")).alias("kept"))
+    groups = maybe.groupBy("_key", "text_sha256").agg(F.min("_rank").alias("_best"), F.count(F.lit(1)).alias("group_size"))
+    marked = maybe.join(groups.drop("_key"), "text_sha256").select(
+        "doc_id", "text_sha256", F.col("_best.id").alias("keep_id"), "group_size", (F.col("_rank") == F.col("_best")).alias("kept"))
     return alone.unionByName(marked)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stands for its text, the size of its group and a digest."""
     return mark_exact_copies(tables.read(spark, folder, "documents")).select(
-        "doc_id", "keep_id", "group_size", "kept", F.sha2("bare_text", 256).alias("text_sha256"))
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")

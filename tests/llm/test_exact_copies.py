@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 import pytest
@@ -10,7 +11,8 @@ SCHEMA = "doc_id long, text string, kept string, bits int"
 def by_hand(rows):
     groups = {}
     for i, text, *_ in rows:
-        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), i is None, i or 0, i))
+        bare = re.sub(r"[\x20\x09-\x0D]", "", text or "")
+        groups.setdefault(hashlib.sha256(bare.encode()).hexdigest(), []).append((-len(text or ""), i is None, i or 0, i))
     return {key: (min(found)[3], len(found)) for key, found in groups.items()}
 
 
@@ -24,7 +26,7 @@ def test_groups_equal_a_plain_grouping_even_when_the_filter_is_full(spark, max_c
     want = by_hand(rows)
     assert len(got) == len(rows)
     for r in got:
-        assert (r.keep_id, r.group_size) == want[r.bare_text]
+        assert (r.keep_id, r.group_size) == want[r.text_sha256]
         assert r.kept == (r.doc_id == r.keep_id)
 
 
