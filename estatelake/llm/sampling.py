@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_GRAIN = 1 << 20
-
 
 def labelled_sample(rows: DataFrame, label: str, per_label: int, columns: list[str]) -> tuple[list, dict]:
-    """About ``per_label`` rows of each label (all where there are fewer), and how many rows each label has.
+    """``per_label`` rows of each label (all where there are fewer), and how many rows each label has.
 
-    Rows are picked by a hash of ``columns``, so no label is sorted or gathered; repeated rows are picked
-    together, and at most twice the expected number is returned.
+    Rows equal in ``columns`` count as one, so a label made of copies is represented too.  Of the others those with the
+    least hashes are taken, whatever order they are stored in; each task passes on ``per_label`` hashes of a label at most.
     """
-    labelled = rows.where(F.col(label).isNotNull())
-    sizes = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect()}
-    if not sizes:
-        return [], {}
-    share = F.lit(0)
-    for value, n in sizes.items():
-        share = F.when(F.col(label) == F.lit(value), F.lit(-(-per_label * _GRAIN // n))).otherwise(share)
-    picked = labelled.where(F.pmod(F.xxhash64(*columns, F.lit(7)), F.lit(_GRAIN)) < share)
-    return picked.limit(2 * per_label * len(sizes)).collect(), sizes
+    keyed = rows.where(F.col(label).isNotNull()).withColumn("_hash", F.xxhash64(*columns, F.lit(7)))
+    hashes = keyed.groupBy(label, "_hash").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = {r[label]: r["n"] for r in hashes.groupBy(label).agg(F.sum("_n").alias("n")).collect()}
+    least = F.row_number().over(Window.partitionBy(label).orderBy("_hash"))
+    # At most ``per_label`` rows for each label.
+    chosen = F.broadcast(hashes.withColumn("_place", least).where(F.col("_place") <= per_label).select(label, "_hash"))
+    picked = keyed.join(chosen, [label, "_hash"]).dropDuplicates([label, "_hash"])
+    return picked.select(*rows.columns).collect(), sizes

@@ -3,6 +3,7 @@ import os
 import numpy as np
 
 from estatelake.llm import language
+from estatelake.llm.sampling import labelled_sample
 
 SCHEMA = "doc_id long, text string, lang string, lang_pred string"
 
@@ -46,6 +47,15 @@ def test_odd_rows(spark):
     assert language.identify(empty, *language.fit(empty)).count() == 0
 
 
+def test_a_language_of_copies_is_learned(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'one text again and again' AS text", "'en' AS lang", "'' AS lang_pred")
+    docs = docs.union(spark.range(900).selectExpr("id", "concat('texte ', id)", "'fr'", "''"))
+    rows, sizes = labelled_sample(docs.select("text", "lang"), "lang", 400, ["text"])
+    assert sizes == {"en": 4000, "fr": 900}
+    assert sorted(r.lang for r in rows) == ["en"] + ["fr"] * 400
+    assert sorted(labelled_sample(docs.repartition(7).select("text", "lang"), "lang", 400, ["text"])[0]) == sorted(rows)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
