@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,6 +185,30 @@ def _checked(items: Items, part: list[tuple[int, bytes, np.ndarray]]) -> Iterato
         yield part[where][0], items.ids[item], start, edits
 
 
+def _in_blocks(docs: DataFrame, benchmark: DataFrame, block: int) -> Iterator[Broadcast]:
+    """The benchmark's items on all executors, at most about ``block`` at a time."""
+    texts = benchmark.select("item_id", "text").where("text IS NOT NULL")
+    blocks = max(1, -(-texts.count() // block))
+    for i in range(blocks):
+        items = prepare(texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect())
+        yield docs.sparkSession.sparkContext.broadcast(items)
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The rows of ``docs`` in which ``find_items`` finds nothing, all columns kept.
+
+    Each row is judged by its own text, whether or not it has an id of its own.
+    """
+    for shipped in _in_blocks(docs, benchmark, block):
+        def keep(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                leaks = {i for i, *_ in matches(shipped.value, batch.column("text").to_pylist())}
+                yield batch.filter(pa.array([i not in leaks for i in range(len(batch))], pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> DataFrame:
     """``doc_id, item_id, start, edits``: every item in every document, with up to a tenth of its length edited.
 
@@ -190,13 +216,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> Dat
     ``edits`` count bytes of the text so written.  Items of fewer than two
     words, NULL and empty texts match nothing.  Large benchmarks are looked for in blocks.
     """
-    texts = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    blocks = max(1, -(-texts.count() // block))
     found = None
-    for i in range(blocks):
-        items = prepare(texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect())
-        shipped = docs.sparkSession.sparkContext.broadcast(items)
-
+    for shipped in _in_blocks(docs, benchmark, block):
         def search(batches: Iterator[pd.DataFrame], shipped=shipped) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 ids = batch["doc_id"].astype("Int64")

@@ -54,14 +54,19 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, set_id, size, signature`` for every row."""
+    """``doc_id, row, set_id, size, signature`` for every row; ``row`` tells apart rows that share an id or have none."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "set_id": [set_id(s) for s in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "row": batch["row"], "set_id": [set_id(s) for s in sets],
                                 "size": [len(s) for s in sets], "signature": [_signature(s) for s in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, set_id long, size long, signature array<int>")
+    rows = docs.select("doc_id", "text", _row_id())
+    return rows.mapInPandas(sign, "doc_id long, row long, set_id long, size long, signature array<int>")
+
+
+def _row_id() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row")
 
 
 def fewest_matches(compared: int, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> int:
@@ -112,20 +117,19 @@ def similar_sets(docs: DataFrame, classes: DataFrame, similarity: float = SIMILA
     pairs = few.where(close).where(least == F.col("bucket")).select(F.col("set_id").alias("a"), F.col("o.set_id").alias("b")).checkpoint()
     crowded = met.where(F.col("n") > FEW)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded.select("set_id")).distinct()
-    sets = shingle_sets(docs.select("doc_id", "text"), classes.join(needed, "set_id").select("doc_id", "set_id"))
+    sets = shingle_sets(docs.select(_row_id(), "text"), classes.join(needed, "set_id").select("row", "set_id"))
     links = verified(pairs, sets, similarity).withColumn("links", F.lit(1).cast("long"))
     return links.union(links.select("b", "a", "links")).union(linked_in_blocks(crowded, sets, similarity))
 
 
 def shingle_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``set_id, shingles`` of the ``chosen`` texts (``doc_id, set_id``)."""
+    """``set_id, shingles`` of the ``chosen`` rows (``row, set_id``) of ``texts`` (``row, text``)."""
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
-            same = [set_id(s) == i for s, i in zip(sets, batch["set_id"])]  # an id may stand on several texts
-            yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [s.view(np.int64) for s in sets]})[same]
+            yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [s.view(np.int64) for s in sets]})
 
-    return texts.join(chosen, texts["doc_id"].eqNullSafe(chosen["doc_id"])).select("set_id", "text").mapInPandas(
+    return texts.join(chosen, "row").select("set_id", "text").mapInPandas(
         shingle, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
@@ -204,25 +208,43 @@ def components(links: DataFrame) -> DataFrame:
             return labels.toDF("set_id", "class_id")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: ``doc_id, class_id, links``.
-
-    ``class_id`` is the smallest ``doc_id`` of the texts linked to this one, directly or through others; ``links``
-    counts the other shingle sets that are similar.  Texts without words form one class.  Rows that repeat an id are
-    each judged by their own text; a class without any id has none.  Further columns are ignored.
-    """
+def _classified(docs: DataFrame, similarity: float) -> DataFrame:
+    """``near_duplicates`` with the ``row`` and the ``group`` that its class has also where it has no id."""
     shared_dir(docs.sparkSession)
     signed = signatures(docs).checkpoint()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("z"), "doc_id")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("z"), "doc_id", "row")).alias("first")
     classes = signed.groupBy("set_id").agg(first, F.first("size").alias("size"), F.first("signature").alias("signature"))
-    classes = classes.select("set_id", F.col("first.doc_id").alias("doc_id"), "size", "signature").checkpoint()
+    classes = classes.select("set_id", "first.doc_id", "first.row", "size", "signature").checkpoint()
     links = similar_sets(docs, classes, similarity).checkpoint()
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     grouped = classes.select("set_id", "doc_id").join(components(links.select("a", "b")), "set_id", "left").join(counts, "set_id", "left")
     grouped = grouped.withColumn("group", F.coalesce("class_id", "set_id"))
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("name"))
-    named = grouped.join(names, "group").select("set_id", F.col("name").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    return signed.select("doc_id", "set_id").join(named, "set_id").select("doc_id", "class_id", "links")
+    named = grouped.join(names, "group").select(
+        "set_id", "group", F.col("name").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    return signed.select("doc_id", "row", "set_id").join(named, "set_id")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document: ``doc_id, class_id, links``.
+
+    ``class_id`` is the smallest ``doc_id`` of the texts linked to this one, directly or through others; ``links``
+    counts the other shingle sets that are similar.  Texts without words form one class.  Rows that repeat an id are
+    each judged by their own text; a class without any id has none.  Further columns are ignored.
+    """
+    return _classified(docs, similarity).select("doc_id", "class_id", "links")
+
+
+def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each class, all columns kept.
+
+    A row without an id stays only where its whole class has none.  Rows equal in id and text are one document stored
+    several times, of which one row stays.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("z"), "doc_id", "row")
+    stays = _classified(docs, similarity).groupBy("group").agg(F.min(order).alias("first")).select("first.row")
+    rows = docs.select(_row_id(), F.struct(*docs.columns).alias("doc")).join(stays, "row")
+    return rows.groupBy("row").agg(F.first("doc").alias("doc")).select("doc.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

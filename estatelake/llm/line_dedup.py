@@ -91,7 +91,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     A line goes if an equal or similar one comes earlier: in a document with a smaller id, or further up.  Blank
     lines, also those that end in a carriage return, stay.  NULL stays NULL with no lines.  Rows equal in id and text
-    are one document stored twice.
+    are one document stored twice.  Columns that already have the names of the new ones are replaced.
     """
     shared_dir(docs.sparkSession)
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
@@ -108,7 +108,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         firsts.toDF("other", "before"), "other").where("before < first").select("line_id").distinct()
     stays = firsts.join(earlier, "line_id", "left_anti").select("first.*").select("_row", "at")
     kept = stays.groupBy("_row").agg(F.collect_set("at").alias("_kept"))
-    rows = docs.select(*names, F.xxhash64("doc_id", "text").alias("_row"))
+    rows = tables.set_aside(docs).withColumn("_row", F.xxhash64("doc_id", "text"))
     # Documents that keep all their lines are not rewritten.
     split = F.split("text", "\n")
     full = F.size(F.filter(split, lambda x: ~_blank(x)))
@@ -116,8 +116,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     keep = F.coalesce("_kept", F.array().cast("array<int>"))
     left = F.filter(split, lambda x, i: _blank(x) | F.array_contains(keep, i))
     text = F.when(F.size(keep) == F.col("n_lines"), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in names], "n_lines",
-                         (F.col("n_lines") - F.size(keep)).alias("n_removed"))
+    done = joined.select("doc_id", text.alias("text"), "others", "n_lines", (F.col("n_lines") - F.size(keep)).alias("n_removed"))
+    return done.select(*tables.put_back(done, names), "n_lines", "n_removed")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,17 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % F.lit(folds)
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one struct, ``others``, where their names can't clash."""
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("-"), *others).alias("others"))
+
+
+def put_back(rows: DataFrame, columns: list[str]) -> list[Column]:
+    """The ``columns`` of a table whose others were ``set_aside``."""
+    return [rows[c] if c in ("doc_id", "text") else rows["others"][c].alias(c) for c in columns]
+
+
 def filled(text: Column) -> Column:
     """The text, with NULL read as empty."""
     return F.coalesce(text, F.lit(""))
