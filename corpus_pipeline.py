@@ -1,7 +1,8 @@
 """Prepares documents for training: filters, deduplicates, decontaminates and packs them.
 
 Each stage takes the documents that the one before it kept and returns documents with the same columns; the last
-returns the places of their tokens in training sequences.
+returns the places of their tokens in training sequences.  Documents without an id are judged like all others, by their
+text.  A document stored several times leaves one row.  Columns other than ``doc_id`` and ``text`` may have any names.
 """
 
 from __future__ import annotations
@@ -21,22 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that came earlier; one of which nothing is left goes."""
-    done = line_dedup.without_repeated_lines(docs).where("n_removed = 0 OR n_removed < n_lines")
-    done = done.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else done
-    return done.select(*docs.columns)
+    done = line_dedup.without_repeated_lines(tables.set_aside(docs)).where("n_removed = 0 OR n_removed < n_lines")
+    done = done.select(*tables.put_back(done, docs.columns))
+    return done.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else done
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    found = jaccard_join.near_duplicates(docs)
-    stays = found.where("doc_id <=> class_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["_id"]), "left_semi")
+    return jaccard_join.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.find_items(docs, tables.read(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.without_items(docs, tables.read(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
