@@ -1,7 +1,7 @@
 """Order-dependent helpers that stay safe when one key holds a large share of rows.
 
-Exact medians are found in two passes: an approximate quantile sketch per group
-brackets the middle ranks, then only the different values inside the bracket are ranked.
+Exact medians are found in two passes: counts of narrow zones of values tell which
+zones hold a group's middle ranks, then only the different values inside these are ranked.
 The previous row of a key is found per (key, day) bucket, with the last row of
 the latest earlier bucket standing in for the first row of each bucket.  No
 step puts a whole hot key into one task.
@@ -15,9 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Bracket half-width (in quantile) and sketch accuracy for exact medians.
-_BRACKET = 0.002
-_ACCURACY = 100_000
+# Zones into which values are cut for each doubling.
+_ZONES = 1024
+
+
+def _zone(value: Column) -> Column:
+    """A number that never falls as ``value`` grows; values in one zone differ by less than a thousandth."""
+    # No exponent is below -1074, so 2000 more keeps the order within each sign.
+    return F.rint(F.signum(value) * F.coalesce(F.log2(F.abs(value)) + 2000, F.lit(0.0)) * _ZONES)
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median",
@@ -28,33 +33,19 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     """
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    brackets = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - _BRACKET), min(1.0, 0.5 + _BRACKET)], _ACCURACY).alias("_br"),
-    ).select(*groups, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
-    # One row per group; adaptive execution sees its real size after the
-    # aggregate and broadcasts it when small, else keeps a sort-merge join.
-    tagged = vals.join(brackets, groups)
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    below = tagged.groupBy(*groups).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
-        F.first("_n").alias("_n"),
-    )
-    # Groups whose bracket misses a middle rank (the sketch erred) are ranked in full.
-    below = below.withColumn("_ok", (F.col("_below") < k1) & (F.col("_upto") >= k2))
-    cand = tagged.join(below.select(*groups, "_below", "_ok"), groups).where(
-        ~F.col("_ok") | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
-    cand = cand.withColumn("_base", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
     # Ranks are those of different values, so rows with one value are never gathered.
-    counts = cand.groupBy(*groups, "_v").agg(
-        F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"), F.first("_base").alias("_base"))
-    w = Window.partitionBy(*groups).orderBy("_v")
-    last = F.sum("_c").over(w) + F.col("_base")
-    ranked = counts.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_c") + 1)
-    middles = sum(F.when(k.between(F.col("_first"), F.col("_last")), 1).otherwise(0) for k in (k1, k2))
-    picked = ranked.withColumn("_m", middles).where("_m > 0").groupBy(*groups).agg(
+    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_zone", _zone(F.col("_v")))
+    every = Window.partitionBy(*groups)
+    zones = counts.groupBy(*groups, "_zone").agg(F.sum("_c").alias("_in")).select(
+        *groups, "_zone", (F.sum("_in").over(every.orderBy("_zone")) - F.col("_in")).alias("_base"), "_in",
+        F.sum("_in").over(every).alias("_n"))
+    ranks = (F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
+    middle = zones.where((F.col("_base") < ranks[1]) & (F.col("_base") + F.col("_in") >= ranks[0])).drop("_in")
+    # At most two zones of a group hold its middle ranks.
+    last = F.sum("_c").over(Window.partitionBy(*groups, "_zone").orderBy("_v")) + F.col("_base")
+    ranked = counts.join(middle, [*groups, "_zone"]).withColumn("_last", last)
+    taken = sum(F.when(k.between(F.col("_last") - F.col("_c") + 1, F.col("_last")), 1).otherwise(0) for k in ranks)
+    picked = ranked.withColumn("_m", taken).where("_m > 0").groupBy(*groups).agg(
         (F.sum(F.col("_v") * F.col("_m")) / 2).alias(out), F.first("_n").alias("_n"))
     cols = [*groups] + ([F.col("_n").cast("long").alias(count_col)] if count_col else []) + [out]
     return picked.select(*cols)
