@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from estatelake import jobs
 from estatelake.operators import components, properties
@@ -60,3 +61,15 @@ def test_a_long_chain_is_one_group(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501)], "a long, b long")
     got = {r.node: r.group for r in components.connected_groups(edges).collect()}
     assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_each_text_is_compared_once(spark, monkeypatch):
+    """Copies that differ in white space and capitals are one text of a spot, and bodies aren't carried along."""
+    seen = []
+    monkeypatch.setattr(properties, "similar_texts", lambda texts, similarity: seen.append(texts) or texts.select(
+        F.col("text").alias("x"), F.col("text").alias("y")))
+    rows = [("sell", "house", i, i, 1, 50.0, body) for i, body in enumerate(["a b c d e f", "A  b c\nd e f ", "a b c d e g", "a b"])]
+    clean = spark.createDataFrame(rows, "deal string, kind string, ad_id long, account_id long, ward int, size double, body string")
+    got = properties.identified_properties(clean)
+    assert [r.property_id for r in got.orderBy("ad_id").collect()] == [0, 0, 2, 3]
+    assert seen[0].count() == 2 and set(seen[0].columns) == {"text", "first", "deal", "kind", "spot", "sh", "n"}
