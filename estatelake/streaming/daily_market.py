@@ -48,12 +48,13 @@ def replace_version(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupSta
     before = tuple(state.get) if state.exists else None
     newest = before
     for part in arrived:
-        best = max(part[list(VERSION)].itertuples(index=False, name=None))
+        # Most ads bring one row, where plain lists cost far less than frames.
+        best = max(zip(*(part[c].tolist() for c in VERSION)))
         newest = best if newest is None else max(newest, best)
     if newest != before:
         state.update(newest)
         changes = [(*key[:2], 1, *newest)] + ([(*key[:2], -1, *before)] if before else [])
-        yield pd.DataFrame(changes, columns=["deal", "kind", "sign", *VERSION])
+        yield pd.DataFrame(dict(zip(["deal", "kind", "sign", *VERSION], map(list, zip(*changes)))))
 
 
 def _exact(measure: str) -> Column:
