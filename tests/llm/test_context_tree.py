@@ -52,3 +52,20 @@ def test_nothing_to_learn_from(spark):
     got = context_tree.score_documents(docs, docs.limit(0)).collect()
     assert np.isclose(got[0].score, -3 * math.log10(256), atol=1e-4)
     assert context_tree.score_documents(docs.limit(0), docs).count() == 0
+
+
+def test_rare_contexts_are_kept(spark):
+    # Made-up text: among 400,000 bytes, one word stands only twice.
+    filler = " ".join("abcde"[i * i % 5] + "fghij"[i % 5] for i in range(66_000))
+    tree = context_tree.fit_tree(spark.createDataFrame([(1, f"{filler} xylophone {filler} xylophone", "")], SCHEMA))
+    known, scrambled = context_tree.log_probabilities(tree, [" xylophone", " xnopylohe"])
+    assert known > scrambled + 5
+
+
+def test_joined_byte_strings_count_like_common_ones(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "abracadabra " * 9, ""), (2, "banana", ""), (3, None, ""), (4, "new words", "")], SCHEMA)
+    scores = lambda: [r.score for r in context_tree.score_documents(docs, docs.where("doc_id < 4")).sort("doc_id").collect()]
+    want = scores()
+    assert np.allclose(want, context_tree.log_probabilities(context_tree.fit_tree(docs.where("doc_id < 4")), [r.text for r in docs.collect()]), atol=1e-3)
+    monkeypatch.setattr(context_tree, "COMMON_GRAMS", 5)
+    assert np.allclose(scores(), want, atol=1e-3)
