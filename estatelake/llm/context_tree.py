@@ -70,11 +70,11 @@ def _parts(texts: list[str | None], most: int = _PART) -> Iterator[tuple[int, li
 
 def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte (lowest) with the ``DEPTH`` bytes before it, the nearest highest; and the text that it belongs to."""
-    data, (places, owner) = _joined(texts), _places(texts)
-    grams = data[places].astype(np.int64)
+    data, (places, owner) = _joined(texts).astype(np.int64), _places(texts)
+    grams = data[DEPTH:].copy()
     for d in range(1, DEPTH + 1):
-        grams |= data[places - d].astype(np.int64) << 8 * (DEPTH + 1 - d)
-    return grams, owner
+        grams |= data[DEPTH - d:-d] << 8 * (DEPTH + 1 - d)
+    return grams[places - DEPTH], owner
 
 
 def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -270,8 +270,43 @@ def log_probabilities(tree: Tree, texts: list[str | None]) -> np.ndarray:
     return np.bincount(owner, tree.logs_of(names)[place], len(texts))
 
 
-def _common(logs: DataFrame) -> tuple[np.ndarray, np.ndarray, Column]:
-    """The most frequent byte strings, sorted, with their logs; and the condition for the others."""
+class Values(NamedTuple):
+    """Values by byte string, in tables where a string has one cell; those whose cell is taken go to the next table."""
+    tables: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, names: np.ndarray, values: np.ndarray) -> Values:
+        tables = []
+        while len(names):
+            bits = max(4, len(names).bit_length())
+            held, logs = np.full(1 << bits, -1), np.zeros(1 << bits, np.float32)
+            cells = cls._cells(names, len(tables), bits)
+            held[cells], logs[cells] = names, values
+            # Of several strings in a cell the last one stays, with its value.
+            left = held[cells] != names
+            names, values = names[left], values[left]
+            tables.append((held, logs))
+        return cls(tables)
+
+    @staticmethod
+    def _cells(names: np.ndarray, table: int, bits: int) -> np.ndarray:
+        spread = (names.astype(np.uint64) + np.uint64(table)) * np.uint64(0x9E3779B97F4A7C15 + (table << 33))
+        return (spread >> np.uint64(64 - bits)).astype(np.int64)
+
+    def values_of(self, names: np.ndarray) -> np.ndarray:
+        """The value of each name, NaN for those not held."""
+        out, left = np.full(len(names), np.nan, np.float32), np.arange(len(names))
+        for i, (held, logs) in enumerate(self.tables):
+            wanted = names[left]
+            cells = self._cells(wanted, i, len(held).bit_length() - 1)
+            here = held[cells] == wanted
+            out[left[here]] = logs[cells[here]]
+            left = left[~here]
+        return out
+
+
+def _common(logs: DataFrame) -> tuple[Values, Column]:
+    """The most frequent byte strings with their logs; and the condition for the others."""
     size = F.floor(4 * F.log2(F.col("n") + 1))
     least, total = 0, 0
     for row in logs.groupBy(size.alias("size")).count().sort(F.desc("size")).collect():  # four rows for each power of two
@@ -287,11 +322,8 @@ def _common(logs: DataFrame) -> tuple[np.ndarray, np.ndarray, Column]:
     # As plain bytes they take the least of the driver's memory.
     rows = logs.where(size >= least).select("gram", "log").mapInPandas(pack, "grams binary, logs binary").toLocalIterator()
     packed = [(np.frombuffer(row.grams, np.int64), np.frombuffer(row.logs, np.float32)) for row in rows]
-    if not packed:
-        return np.zeros(0, np.int64), np.zeros(0, np.float32), size < least
-    grams, values = map(np.concatenate, zip(*packed))
-    order = np.argsort(grams)
-    return grams[order], values[order], size < least
+    grams, values = map(np.concatenate, zip(*packed)) if packed else (np.zeros(0, np.int64), np.zeros(0, np.float32))
+    return Values.of(grams, values), size < least
 
 
 def score_documents(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
@@ -311,14 +343,14 @@ def score_documents(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
     folder = new_work_dir(spark, "context-logs")
     gram_logs(fit_tree(texts).counts).write.parquet(folder)
     logs = spark.read.schema("gram long, n long, log float").parquet(folder)
-    grams, gram_values, others = _common(logs)
+    frequent, others = _common(logs)
     counts = word_counts(texts.where("learn")).checkpoint()
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values("word").to_numpy(np.int64)
-    shipped = spark.sparkContext.broadcast((grams, gram_values, common))  # bounded by the constants above
+    shipped = spark.sparkContext.broadcast((frequent, common))  # bounded by the constants above
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grams, gram_values, common = shipped.value
+        frequent, common = shipped.value
         names, known = common[:, 0], np.log10((common[:, 1] + 1) / (n + distinct + 1))
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -326,11 +358,9 @@ def score_documents(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
             logs = np.zeros(len(texts))
             for start, part in _parts(texts, _SORTED):
                 every, owner = _grams(part)
-                different, which = np.unique(every, return_inverse=True)
-                found, place = _looked_up(grams, different)
-                values = np.where(found, gram_values[place], 0.0) if len(grams) else np.zeros(len(different))
-                logs[start:start + len(part)] = np.bincount(owner, values[which], len(part))
-                rare = ~found[which]
+                values = frequent.values_of(every)
+                rare = np.isnan(values)
+                logs[start:start + len(part)] = np.bincount(owner[~rare], values[~rare], len(part))
                 yield from _rare(row + start + owner[rare], every[rare], True)
             for start, part in _parts(texts):
                 words, owner = words_of(part)
