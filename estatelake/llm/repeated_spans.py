@@ -5,35 +5,66 @@ last 19.  Neighbouring edges that share an anchor, the run of 8 words with the l
 in them, travel together as one stretch.  Only stretches whose anchor may repeat are built;
 a Bloom filter knows which anchors occur twice.  Repeated stretches that always follow
 each other compact into paths, so that documents learn where paths begin and end.  Where
-texts part ways their stretches differ but may share edges, so the first occurrence of
-every stretch is taken apart and its edges go through the same compaction.  The coordinates
-of a first occurrence tell the source from its copies.
+texts part ways their stretches differ but may share edges.  Such stretches have an anchor
+in common, so only where an anchor has several of them is the first occurrence of each taken
+apart, and its edges go through the same compaction.  The coordinates of a first occurrence
+tell the source from its copies.
+
+Hashes are cheap to make again and dear to store, so the texts are read anew for each of
+these steps, and only what the step asks for is passed on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm import bits, tables
-from estatelake.llm.shingles import mixed, run_hashes, word_hashes
+from estatelake.llm.shingles import mixed, run_hashes, word_hashes, word_places
 from estatelake.session import shared_dir
 
 WORDS, ANCHOR = 20, 8
 # The largest filter, in bits; a fuller one lets more edges through and changes no result.
 MAX_CELLS = 1 << 29
-# Runs that a task gathers before it passes them on, about.
+# Anchors are counted by so many times more cells than the filter has, so that few share one by chance.
+_FINER = 1 << 12
+# Bytes of text that a task hashes at once, about.
 _PART = 1 << 19
 
 
-def _anchors(words: np.ndarray) -> np.ndarray:
+class Stretches(NamedTuple):
+    """The stretches of some texts: an item of each array for each stretch, but for ``runs``."""
+
+    text: np.ndarray  # which of the texts it is in
+    at: np.ndarray  # the word of the text that it starts with
+    size: np.ndarray  # its runs of 20 words
+    anchor: np.ndarray
+    name: np.ndarray  # a hash of its words
+    runs: np.ndarray  # the hashes of all runs, stretch by stretch
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few rows at a time, their texts as bytes, a line feed after each, and where each text starts and the last ends."""
+    none, line = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
+    for batch in batches:
+        texts, low = pc.fill_null(batch.column("text").cast(pa.large_string()), none), 0
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy() + 1)])
+        while low < len(texts):
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] + _PART, "right")) - 1)
+            bounds = ends[low:high + 1] - ends[low]
+            data = pc.binary_join_element_wise(texts.slice(low, high - low), none, line).buffers()[2]
+            yield batch.slice(low, high - low), np.frombuffer(data, np.uint8)[:bounds[-1]], bounds
+            low = high
+
+
+def _anchors(short: np.ndarray) -> np.ndarray:
     """For every run of ``WORDS`` words, where the run of ``ANCHOR`` words with the least hash in it starts."""
-    short = run_hashes(words, ANCHOR)
     span = WORDS - ANCHOR + 1
     if len(short) < span:
         return np.zeros(0, np.int64)
@@ -48,70 +79,91 @@ def _anchors(words: np.ndarray) -> np.ndarray:
     return best
 
 
-def anchor_cells(docs: DataFrame, cells: int) -> DataFrame:
-    """``anchor``: a filter cell for each place that is an anchor."""
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                words, _ = word_hashes((text or "").encode())
-                found.append((run_hashes(words, ANCHOR)[np.unique(_anchors(words))] % np.uint64(cells)).astype(np.int64))
-            if found:
-                yield pd.DataFrame({"cell": np.concatenate(found)})
+def _stretches(data: np.ndarray, bounds: np.ndarray) -> Stretches:
+    words, places = word_hashes(data)
+    first = np.searchsorted(places, bounds)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+    whole = np.flatnonzero(text[:1 - WORDS] == text[WORDS - 1:])  # runs that don't reach into the next text
+    short, runs = run_hashes(words, ANCHOR), run_hashes(words, WORDS)[whole]
+    anchors = _anchors(short)[whole]
+    starts = np.flatnonzero(np.diff(anchors, prepend=-1))
+    sizes = np.diff(starts, append=len(whole))
+    # The first and the last run overlap, so together they hold every word of the stretch.
+    names = mixed(runs[starts] ^ mixed(runs[starts + sizes - 1] + sizes.astype(np.uint64)))
+    text = text[whole[starts]]
+    return Stretches(text, whole[starts] - first[text], sizes, short[anchors[starts]], names.view(np.int64), runs.view(np.int64))
+
+
+def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
+    return (hashes.astype(np.uint64) & np.uint64(cells - 1)).astype(np.int64)
+
+
+def _cell(number: Column, cells: int) -> Column:
+    return number.bitwiseAND(F.lit(cells - 1)).alias("cell")
+
+
+def _each(rows: DataFrame, find: Callable[[Stretches, pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """The columns that ``find`` makes of the stretches in some of the ``rows``."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, bounds in _parts(batches):
+            yield pa.RecordBatch.from_pydict(find(_stretches(data, bounds), part))
 
-    return docs.select("text").mapInPandas(emit, "cell long")
+    return rows.mapInArrow(emit, schema)
 
 
 def repeated_anchors(docs: DataFrame, cells: int) -> np.ndarray:
-    """The filter as bytes: a bit for each cell hit more than once."""
-    hits = anchor_cells(docs, cells).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return bits.gathered(hits, cells)
+    """The filter as bytes: a bit for each cell with an anchor that occurs more than once."""
+    def find(s: Stretches, _: pa.RecordBatch) -> dict:
+        return {"fine": _cells(s.anchor, cells * _FINER)}
+
+    hits = _each(docs.select("text"), find, "fine long").groupBy("fine").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return bits.gathered(hits.select(_cell(F.col("fine"), cells)), cells)
 
 
 def stretches(rows: DataFrame, seen: np.ndarray) -> DataFrame:
-    """``edge, before, doc_id, row, at, edges`` for stretches that may repeat.
+    """``edge, before, anchor, doc_id, row, at`` for stretches that may repeat.
 
-    ``edge`` names the stretch by its words, ``before`` is the stretch next to it on the left, or 0, and ``edges``
-    are the runs of 20 words in it.
+    ``edge`` names the stretch by its words, and ``before`` is the stretch next to it on the left, or 0.
     """
     shipped = rows.sparkSession.sparkContext.broadcast(seen)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, found, size = shipped.value, [], 0
-        for batch in batches:
-            for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
-                words, _ = word_hashes((text or "").encode())
-                places = _anchors(words)
-                starts = np.flatnonzero(np.diff(places, prepend=-1))
-                cells = (run_hashes(words, ANCHOR)[places[starts]] % np.uint64(8 * len(seen))).astype(np.int64)
-                maybe = bits.holds(seen, cells)
-                if maybe.any():
-                    runs, sizes = run_hashes(words, WORDS), np.diff(starts, append=len(places))
-                    # The first and the last run overlap, so together they hold every word of the stretch.
-                    names = mixed(runs[starts] ^ mixed(runs[starts + sizes - 1] + sizes.astype(np.uint64))).view(np.int64)
-                    before = np.concatenate([[0], np.where(maybe[:-1], names[:-1], 0)])
-                    found.append((doc_id, row, names[maybe], before[maybe], starts[maybe], sizes[maybe],
-                                  runs.view(np.int64)[np.repeat(maybe, sizes)]))
-                    size += len(runs)
-                if size > _PART:
-                    yield _stretch_batch(found)
-                    found, size = [], 0
-        if found:
-            yield _stretch_batch(found)
-
-    return rows.select("doc_id", "row", "text").mapInArrow(
-        emit, "edge long, before long, doc_id long, row long, at int, edges array<long>")
-
-
-def _stretch_batch(found: list[tuple]) -> pa.RecordBatch:
-    ids, rows, *columns = zip(*found)
-    counts = [len(c) for c in columns[0]]
-    names, before, starts, sizes, runs = map(np.concatenate, columns)
-    text = pa.array(np.repeat(np.arange(len(ids)), counts))
-    edges = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(runs))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(names), pa.array(before), pa.array(ids, pa.int64()).take(text), pa.array(rows, pa.int64()).take(text),
-         pa.array(starts, pa.int32()), edges], ["edge", "before", "doc_id", "row", "at", "edges"])
+    def find(s: Stretches, part: pa.RecordBatch) -> dict:
+        maybe = bits.holds(shipped.value, _cells(s.anchor, 8 * len(shipped.value)))
+        follows = np.diff(s.text, prepend=-1) == 0
+        before = np.where(follows & np.roll(maybe, 1), np.roll(s.name, 1), 0)
+        text = s.text[maybe]
+        return {"edge": s.name[maybe], "before": before[maybe], "anchor": s.anchor[maybe].view(np.int64),
+                "doc_id": part.column("doc_id").take(pa.array(text)), "row": part.column("row").take(pa.array(text)),
+                "at": s.at[maybe].astype(np.int32)}
+
+    return _each(rows, find, "edge long, before long, anchor long, doc_id long, row long, at int")
+
+
+def named_stretches(rows: DataFrame, names: np.ndarray) -> DataFrame:
+    """``edge, row, at, size`` for stretches whose name may be among ``names``, a filter."""
+    shipped = rows.sparkSession.sparkContext.broadcast(names)
+
+    def find(s: Stretches, part: pa.RecordBatch) -> dict:
+        maybe = bits.holds(shipped.value, _cells(s.name, 8 * len(shipped.value)))
+        return {"edge": s.name[maybe], "row": part.column("row").take(pa.array(s.text[maybe])),
+                "at": s.at[maybe].astype(np.int32), "size": s.size[maybe].astype(np.int32)}
+
+    return _each(rows, find, "edge long, row long, at int, size int")
+
+
+def opened_stretches(rows: DataFrame, places: np.ndarray) -> DataFrame:
+    """``doc_id, row, at, edges`` for stretches whose place may be among ``places``, a filter; ``edges`` are their runs."""
+    shipped = rows.sparkSession.sparkContext.broadcast(places)
+
+    def find(s: Stretches, part: pa.RecordBatch) -> dict:
+        row = part.column("row").to_numpy()[s.text]
+        maybe = bits.holds(shipped.value, _cells(row ^ s.at, 8 * len(shipped.value)))
+        ends = np.concatenate([[0], np.cumsum(s.size[maybe])]).astype(np.int32)
+        return {"doc_id": part.column("doc_id").take(pa.array(s.text[maybe])), "row": row[maybe],
+                "at": s.at[maybe].astype(np.int32),
+                "edges": pa.ListArray.from_arrays(pa.array(ends), pa.array(s.runs[np.repeat(maybe, s.size)]))}
+
+    return _each(rows, find, "doc_id long, row long, at int, edges array<long>")
 
 
 def occurrences(found: DataFrame, *more: str) -> DataFrame:
@@ -134,11 +186,43 @@ def path_ends(every: DataFrame) -> DataFrame:
                          F.coalesce("tail", F.lit(True)).alias("tail")).where("head OR tail")
 
 
-def path_marks(found: DataFrame, every: DataFrame, level: int) -> DataFrame:
-    """``row, mark``: where the paths of repeated edges begin and end in each text, and whether they are copies."""
+def path_marks(found: DataFrame, ends: DataFrame, level: int) -> DataFrame:
+    """``row, mark``: where copies of the paths of repeated edges begin and end in each text."""
+    # All edges of a path have their first occurrence in that of the path, so the marks of a copy come in pairs.
     copy = (F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at"))
-    return found.select("edge", "row", "at", "size").join(path_ends(every), "edge").select(
-        "row", F.struct(F.lit(level).alias("level"), "at", "size", "head", "tail", copy.alias("copy")).alias("mark"))
+    return found.select("edge", "row", "at", "size").join(ends, "edge").where(copy).select(
+        "row", F.struct(F.lit(level).alias("level"), "at", "size", "head", "tail").alias("mark"))
+
+
+def without_spans(rows: DataFrame) -> DataFrame:
+    """``doc_id, text, n_words, n_removed``: the words of each text outside the paths in ``marks``."""
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, bounds in _parts(batches):
+            starts, ends = word_places(data)
+            first = np.searchsorted(starts, bounds)
+            marks = pc.list_flatten(part.column("marks"))
+            at, size, head, tail = (pc.struct_field(marks, c).to_numpy(zero_copy_only=False) for c in ("at", "size", "head", "tail"))
+            at = at + first[pc.list_parent_indices(part.column("marks")).to_numpy()]
+            change = np.zeros(len(starts) + 1, np.int64)
+            np.add.at(change, at[head.astype(bool)], 1)
+            np.add.at(change, (at + size - 1 + WORDS)[tail.astype(bool)], -1)
+            left = np.cumsum(change)[:-1] == 0
+            count = np.concatenate([[0], np.cumsum(left)])[first]
+            starts, ends = starts[left], ends[left]
+            # A word stays with the white space after it, the last of a text without.
+            step = np.zeros(len(data) + 1, np.int8)
+            step[starts] += 1
+            step[ends + 1] -= 1
+            stays = np.cumsum(step[:-1], dtype=np.int8) == 1
+            out = data.copy()
+            out[ends] = ord(" ")
+            stays[ends[count[1:][np.diff(count) > 0] - 1]] = False
+            bounds = np.concatenate([[0], np.cumsum(stays)])[bounds]
+            text = pa.Array.from_buffers(pa.large_string(), len(part), [None, pa.py_buffer(bounds), pa.py_buffer(out[stays])])
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "text": text.cast(pa.string()),
+                                              "n_words": np.diff(first), "n_removed": np.diff(first) - np.diff(count)})
+
+    return rows.select("doc_id", "text", "marks").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
 
 
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -149,43 +233,26 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     one document stored twice.  Further columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0  # about an anchor in 40 bytes
     cells = 1 << max(15, min(MAX_CELLS, size // 2 + 1).bit_length() - 1)
-    long = stretches(rows, repeated_anchors(docs, cells))
-    every = occurrences(long, "edges").checkpoint()
-    # An edge's first occurrence lies in the first occurrence of its stretch, so the others needn't be taken apart.
-    runs = every.select("first.doc_id", "first.row", F.col("first.at").alias("start"), F.col("first.edges").alias("edges"),
-                        F.posexplode("first.edges").alias("i", "edge"))
-    single = runs.select("edge", F.when(F.col("i") > 0, F.get("edges", F.col("i") - 1)).otherwise(0).alias("before"), "doc_id",
-                         "row", (F.col("start") + F.col("i")).alias("at"), F.lit(1).alias("size"))
-    marks = path_marks(long.withColumn("size", F.size("edges")), every.where("n > 1"), 0).union(
-        path_marks(single, occurrences(single).where("n > 1").checkpoint(), 1))
-    marks = marks.groupBy("row").agg(F.array_sort(F.collect_set("mark")).alias("marks"))  # no more than words in a text
-
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text, places in zip(batch["text"], batch["marks"]):
-                words = (text or "").translate(_SPACES).split(" ")
-                words = [w for w in words if w]
-                change, start, copied = np.zeros(len(words) + 1, np.int64), 0, False
-                for m in places if places is not None else ():
-                    if m["head"]:
-                        start, copied = m["at"], m["copy"]
-                    if m["tail"] and copied:
-                        change[start] += 1
-                        change[m["at"] + m["size"] - 1 + WORDS] -= 1
-                left = [w for w, covered in zip(words, np.cumsum(change)) if not covered]
-                out.append((" ".join(left), len(words), len(words) - len(left)))
-            done = pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
-            yield done.assign(doc_id=batch["doc_id"].astype("Int64").array)
-
-    return rows.join(marks, "row", "left").select("doc_id", "text", "marks").mapInPandas(
-        remove, "doc_id long, text string, n_words long, n_removed long")
-
-
-_SPACES = str.maketrans({c: " " for c in tables.BLANKS})
+    every = occurrences(stretches(rows, repeated_anchors(docs, cells)), "anchor").checkpoint()
+    ends = path_ends(every.where("n > 1")).checkpoint()
+    few = max(1 << 15, cells // 4)  # the next filters hold a part of the stretches
+    marks = path_marks(named_stretches(rows, bits.gathered(ends.select(_cell(F.col("edge"), few)), few)), ends, 0)
+
+    # Stretches that differ share edges only if they share their anchor.  An edge's first occurrence lies in the first
+    # occurrence of its stretch, so the others needn't be taken apart.
+    firsts = every.select("first.anchor", F.col("first.row").bitwiseXOR(F.col("first.at").cast("long")).alias("place"))
+    shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    places = firsts.join(shared, "anchor").select(_cell(F.col("place"), few))
+    opened = opened_stretches(rows, bits.gathered(places, few)).checkpoint()
+    single = opened.select("doc_id", "row", F.col("at").alias("start"), "edges", F.posexplode("edges").alias("i", "edge")).select(
+        "edge", F.when(F.col("i") > 0, F.get("edges", F.col("i") - 1)).otherwise(0).alias("before"), "doc_id", "row",
+        (F.col("start") + F.col("i")).alias("at"), F.lit(1).alias("size"))
+    marks = marks.union(path_marks(single, path_ends(occurrences(single).where("n > 1").checkpoint()), 1))
+    marks = marks.groupBy("row").agg(F.collect_set("mark").alias("marks"))  # no more than words in a text
+    return without_spans(rows.join(marks, "row", "left"))
 
 
 def deduplicated_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,14 +27,19 @@ def _power(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word between white space starts, and where the byte after it is."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], _BLANK[data], [True]])))
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word between white space, and where it starts.
 
     A word's hash is a difference of running sums, so the whole text is hashed at once.
     """
     data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _BLANK[data], [True]])))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_places(data)
     up, down = _power(len(data) + 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[data] * up[:len(data)])])
     return mixed((sums[ends] - sums[starts]) * down[starts]), starts
@@ -45,7 +50,10 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = len(words) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(count, np.uint64)
-    for i in range(size):
-        out = out * _STEP + words[i:i + count]
+    # The hash of a longer run follows from those of the two shorter runs that it is made of.
+    out, done = words, 1
+    for bit in bin(size)[3:]:
+        out, done = out[:-done] * np.uint64(pow(int(_STEP), done, 1 << 64)) + out[done:], 2 * done
+        if bit == "1":
+            out, done = out[:-1] * _STEP + words[done:], done + 1
     return mixed(out)

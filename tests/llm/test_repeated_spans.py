@@ -40,6 +40,17 @@ def test_spans_equal_a_plain_search(spark):
     assert spans.without_repeated_spans(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_stretches_of_texts_that_part_ways_are_taken_apart(spark, monkeypatch):
+    taken, plain = [], spans.occurrences
+    monkeypatch.setattr(spans, "occurrences", lambda found, *more: taken.append(found.count()) or plain(found, *more))
+    words = [f"é{i}" for i in range(3000)]
+    for second, most in ((words, 0), (words[1000:2000] + ["end"] * 5, 100)):
+        rows = [(1, "\r\n".join(words) + "\t"), (2, " ".join(second)), (3, " ".join(words))]
+        got = spans.without_repeated_spans(spark.createDataFrame([(*r, "") for r in rows], SCHEMA)).collect()
+        assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in got} == by_hand(rows)
+        assert taken[-1] <= most
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_whole_tables(spark, data_root, scale):
     docs = spark.read.parquet(os.path.join(data_root, scale, "documents.parquet")).select("doc_id", "text")
