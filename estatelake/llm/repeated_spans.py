@@ -7,11 +7,12 @@ a Bloom filter knows which anchors occur twice.  Repeated stretches that always
 each other compact into paths, so that documents learn where paths begin and end.  Where
 texts part ways their stretches differ but may share edges.  Such stretches have an anchor
 in common, so only where an anchor has several of them is the first occurrence of each taken
-apart, and its edges go through the same compaction.  The coordinates of a first occurrence
-tell the source from its copies.
+apart, and those of its edges that may repeat go through the same compaction.  The coordinates
+of a first occurrence tell the source from its copies.
 
 Hashes are cheap to make again and dear to store, so the texts are read anew for each of
-these steps, and only what the step asks for is passed on.
+these steps, and only what the step asks for is passed on.  In the end only texts with copies
+in them travel to where these are listed; the others stay where they are read.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,13 +113,18 @@ def _each(rows: DataFrame, find: Callable[[Stretches, pa.RecordBatch], dict], sc
     return rows.mapInArrow(emit, schema)
 
 
+def repeated(fine: DataFrame, cells: int) -> np.ndarray:
+    """A filter as bytes: a bit for each cell with a hash that occurs more than once; ``cell`` is the finer one of a hash."""
+    hits = fine.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return bits.gathered(hits.select(_cell(F.col("cell"), cells)), cells)
+
+
 def repeated_anchors(docs: DataFrame, cells: int) -> np.ndarray:
-    """The filter as bytes: a bit for each cell with an anchor that occurs more than once."""
+    """A filter of the anchors that occur more than once."""
     def find(s: Stretches, _: pa.RecordBatch) -> dict:
-        return {"fine": _cells(s.anchor, cells * _FINER)}
+        return {"cell": _cells(s.anchor, cells * _FINER)}
 
-    hits = _each(docs.select("text"), find, "fine long").groupBy("fine").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return bits.gathered(hits.select(_cell(F.col("fine"), cells)), cells)
+    return repeated(_each(docs.select("text"), find, "cell long"), cells)
 
 
 def stretches(rows: DataFrame, seen: np.ndarray) -> DataFrame:
@@ -166,6 +173,25 @@ def opened_stretches(rows: DataFrame, places: np.ndarray) -> DataFrame:
     return _each(rows, find, "doc_id long, row long, at int, edges array<long>")
 
 
+def single_edges(opened: DataFrame, seen: np.ndarray) -> DataFrame:
+    """``edge, before, doc_id, row, at, size`` for edges of the ``opened`` stretches that may repeat, by the filter ``seen``."""
+    shipped = opened.sparkSession.sparkContext.broadcast(seen)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = pc.list_flatten(batch.column("edges")).to_numpy()
+            stretch = pc.list_parent_indices(batch.column("edges")).to_numpy()
+            place = np.arange(len(edges)) - np.searchsorted(stretch, stretch)
+            maybe = bits.holds(shipped.value, _cells(edges, 8 * len(shipped.value)))
+            before, stretch = np.where(place > 0, np.roll(edges, 1), 0)[maybe], stretch[maybe]
+            at = batch.column("at").to_numpy()[stretch] + place[maybe]
+            yield pa.RecordBatch.from_pydict({
+                "edge": edges[maybe], "before": before, "doc_id": batch.column("doc_id").take(pa.array(stretch)),
+                "row": batch.column("row").take(pa.array(stretch)), "at": at.astype(np.int32), "size": np.ones(len(at), np.int32)})
+
+    return opened.mapInArrow(emit, "edge long, before long, doc_id long, row long, at int, size int")
+
+
 def occurrences(found: DataFrame, *more: str) -> DataFrame:
     """``edge, n, first, low, high``: how often an edge occurs, where first, and the range of the edges before it."""
     # The second key keeps later joins on the edge free to split an edge that is very common.
@@ -194,35 +220,57 @@ def path_marks(found: DataFrame, ends: DataFrame, level: int) -> DataFrame:
         "row", F.struct(F.lit(level).alias("level"), "at", "size", "head", "tail").alias("mark"))
 
 
-def without_spans(rows: DataFrame) -> DataFrame:
-    """``doc_id, text, n_words, n_removed``: the words of each text outside the paths in ``marks``."""
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, bounds in _parts(batches):
-            starts, ends = word_places(data)
-            first = np.searchsorted(starts, bounds)
-            marks = pc.list_flatten(part.column("marks"))
-            at, size, head, tail = (pc.struct_field(marks, c).to_numpy(zero_copy_only=False) for c in ("at", "size", "head", "tail"))
-            at = at + first[pc.list_parent_indices(part.column("marks")).to_numpy()]
-            change = np.zeros(len(starts) + 1, np.int64)
-            np.add.at(change, at[head.astype(bool)], 1)
-            np.add.at(change, (at + size - 1 + WORDS)[tail.astype(bool)], -1)
-            left = np.cumsum(change)[:-1] == 0
-            count = np.concatenate([[0], np.cumsum(left)])[first]
-            starts, ends = starts[left], ends[left]
-            # A word stays with the white space after it, the last of a text without.
-            step = np.zeros(len(data) + 1, np.int8)
-            step[starts] += 1
-            step[ends + 1] -= 1
-            stays = np.cumsum(step[:-1], dtype=np.int8) == 1
-            out = data.copy()
-            out[ends] = ord(" ")
-            stays[ends[count[1:][np.diff(count) > 0] - 1]] = False
-            bounds = np.concatenate([[0], np.cumsum(stays)])[bounds]
-            text = pa.Array.from_buffers(pa.large_string(), len(part), [None, pa.py_buffer(bounds), pa.py_buffer(out[stays])])
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "text": text.cast(pa.string()),
-                                              "n_words": np.diff(first), "n_removed": np.diff(first) - np.diff(count)})
-
-    return rows.select("doc_id", "text", "marks").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts without the words on the paths in their ``marks``."""
+    for part, data, bounds in _parts(batches):
+        starts, ends = word_places(data)
+        first = np.searchsorted(starts, bounds)
+        marks = pc.list_flatten(part.column("marks"))
+        at, size, head, tail = (pc.struct_field(marks, c).to_numpy(zero_copy_only=False) for c in ("at", "size", "head", "tail"))
+        at = at + first[pc.list_parent_indices(part.column("marks")).to_numpy()]
+        change = np.zeros(len(starts) + 1, np.int64)
+        np.add.at(change, at[head.astype(bool)], 1)
+        np.add.at(change, (at + size - 1 + WORDS)[tail.astype(bool)], -1)
+        left = np.cumsum(change)[:-1] == 0
+        count = np.concatenate([[0], np.cumsum(left)])[first]
+        starts, ends = starts[left], ends[left]
+        # A word stays with the white space after it, the last of a text without.
+        step = np.zeros(len(data) + 1, np.int8)
+        step[starts] += 1
+        step[ends + 1] -= 1
+        stays = np.cumsum(step[:-1], dtype=np.int8) == 1
+        out = data.copy()
+        out[ends] = ord(" ")
+        stays[ends[count[1:][np.diff(count) > 0] - 1]] = False
+        bounds = np.concatenate([[0], np.cumsum(stays)])[bounds]
+        text = pa.Array.from_buffers(pa.large_string(), len(part), [None, pa.py_buffer(bounds), pa.py_buffer(out[stays])])
+        yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "text": text.cast(pa.string()),
+                                          "n_words": np.diff(first), "n_removed": np.diff(first) - np.diff(count)})
+
+
+def _marked(batch: pa.RecordBatch, held: np.ndarray) -> pa.Array:
+    return pa.array(bits.holds(held, _cells(batch.column("row").to_numpy(), 8 * len(held))))
+
+
+def marked_texts(rows: DataFrame, held: Broadcast) -> DataFrame:
+    """The ``rows`` that may have marks, by the filter ``held``."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(_marked(batch, held.value)) for batch in batches)
+
+    return rows.mapInArrow(emit, rows.schema)
+
+
+def without_spans(rows: DataFrame, marks: DataFrame, cells: int) -> DataFrame:
+    """``doc_id, text, n_words, n_removed``: the words of each text outside the paths in its ``marks``."""
+    held = rows.sparkSession.sparkContext.broadcast(bits.gathered(marks.select(_cell(F.col("row"), cells)), cells))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _removed(batch.filter(pc.invert(_marked(batch, held.value))) for batch in batches)
+
+    schema = "doc_id long, text string, n_words long, n_removed long"
+    unmarked = rows.withColumn("marks", F.lit(None).cast(marks.schema["marks"].dataType))
+    met = marked_texts(rows, held).join(marks, "row", "left").select("doc_id", "text", "marks")
+    return met.mapInArrow(_removed, schema).union(unmarked.mapInArrow(whole, schema))
 
 
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -247,12 +295,11 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     places = firsts.join(shared, "anchor").select(_cell(F.col("place"), few))
     opened = opened_stretches(rows, bits.gathered(places, few)).checkpoint()
-    single = opened.select("doc_id", "row", F.col("at").alias("start"), "edges", F.posexplode("edges").alias("i", "edge")).select(
-        "edge", F.when(F.col("i") > 0, F.get("edges", F.col("i") - 1)).otherwise(0).alias("before"), "doc_id", "row",
-        (F.col("start") + F.col("i")).alias("at"), F.lit(1).alias("size"))
+    fine = opened.select(F.explode("edges").alias("edge")).select(_cell(F.col("edge"), few * _FINER))
+    single = single_edges(opened, repeated(fine, few))
     marks = marks.union(path_marks(single, path_ends(occurrences(single).where("n > 1").checkpoint()), 1))
-    marks = marks.groupBy("row").agg(F.collect_set("mark").alias("marks"))  # no more than words in a text
-    return without_spans(rows.join(marks, "row", "left"))
+    marks = marks.groupBy("row").agg(F.collect_set("mark").alias("marks")).checkpoint()  # no more than words in a text
+    return without_spans(rows, marks, few)
 
 
 def deduplicated_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,24 @@ def test_only_stretches_of_texts_that_part_ways_are_taken_apart(spark, monkeypat
         assert taken[-1] <= most
 
 
+def test_only_what_repeats_is_passed_on(spark, monkeypatch):
+    edges, texts, occurrences, marked_texts = [], [], spans.occurrences, spans.marked_texts
+    monkeypatch.setattr(spans, "occurrences", lambda found, *more: edges.append(found.count()) or occurrences(found, *more))
+
+    def marked(*given):
+        found = marked_texts(*given)
+        texts.extend(r.doc_id for r in found.collect())
+        return found
+
+    monkeypatch.setattr(spans, "marked_texts", marked)
+    # All texts share passages of 12 words, too short to go, and the last two one that is long enough.
+    rows = [(i, " ".join(f"w{at}" if at % 24 < 12 else f"own{i}-{at}" for at in range(960))) for i in range(20)]
+    rows[18:] = [(i, text + " " + " ".join(f"long{at}" for at in range(60))) for i, text in rows[18:]]
+    got = spans.without_repeated_spans(spark.createDataFrame([(*r, "") for r in rows], SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in got} == by_hand(rows)
+    assert edges[-1] <= 60 and texts == [19]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_whole_tables(spark, data_root, scale):
     docs = spark.read.parquet(os.path.join(data_root, scale, "documents.parquet")).select("doc_id", "text")
